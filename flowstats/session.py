@@ -43,7 +43,7 @@ def shared_dir(spark: SparkSession) -> str:
     survive the loss of any executor. The setting belongs to the deployment; the
     jobs never invent one.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder (HDFS, S3, ...) "

@@ -87,7 +87,7 @@ def stream_table(spark: SparkSession, folder: str, name: str,
 def stream_folder(spark: SparkSession, path: str, name: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Read every Parquet file landing in ``path`` as a stream with the layout of ``name``."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
