@@ -229,3 +229,47 @@ SELECT item_a, rank::INTEGER AS rank, item_b, n, weight FROM (
   SELECT *, row_number() OVER (PARTITION BY item_a ORDER BY n DESC, item_b) AS rank
   FROM weights WHERE item_a <> item_b)
 WHERE rank <= 20"""
+
+
+def item_graph_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected components of the co-rating item graph."""
+    from flowstats.operators.graph import item_components
+    return item_components(_latest(spark, folder))
+
+
+def item_rank_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Stationary rank of a damped random walk over co-occurrence weights."""
+    from flowstats.operators.graph import item_rank
+    weights = C.normalise_rows(C.cooccurrence(C.item_pairs(_latest(spark, folder))))
+    return item_rank(weights, 0.85)
+
+
+def item_raters_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketched number of distinct raters per item (repeat lines allowed)."""
+    from flowstats.operators.graph import distinct_raters_approx
+    return distinct_raters_approx(R.parse_rating_lines(_lines(spark, folder)))
+
+
+def latent_factor_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Latent-factor predictions of each user's latest rating, trained on the rest.
+
+    Saves the model and a one-row metrics table (model and global-mean RMSE) in
+    the run folder, and logs both figures.
+    """
+    import logging
+
+    from flowstats.operators.factors import fit_predict
+    out = run_dir(spark, "latent_factors")
+    train, test = C.split_latest_per_user(_latest(spark, folder))
+    predictions, metrics = fit_predict(train, test, model_path=f"{out}/model")
+    predictions.write.mode("errorifexists").parquet(f"{out}/predictions")
+    metrics.write.mode("errorifexists").parquet(f"{out}/metrics")
+    row = spark.read.parquet(f"{out}/metrics").first()
+    logging.getLogger("flowstats.factors").warning(
+        "test rmse %.4f against global-mean rmse %.4f over %d rows", row["rmse"], row["baseline_rmse"],
+        row["test_rows"])
+    return spark.read.parquet(f"{out}/predictions")
+
+
+ITEM_RATERS_EXACT_SQL = RATING_CHAIN_SQL + """
+SELECT item_id, count(DISTINCT user_id)::BIGINT AS raters FROM valid GROUP BY item_id"""
