@@ -203,3 +203,56 @@ def tick_record_join(spark: SparkSession, folder: str) -> DataFrame:
                             _topic_stream(spark, folder, "stock-records"),
                             read_table(spark, folder, "listed_symbols"), out)
     return spark.read.parquet(f"{out}/pairs")
+
+
+# Reference SQL (DuckDB dialect) for the final results of the streams above.
+def _split_sql(text: str, sep: str) -> str:
+    stripped = f"regexp_replace({text}, '[{sep}]+$', '')"
+    return (f"CASE WHEN {text} = '' THEN [''] WHEN {stripped} = '' THEN []::VARCHAR[] "
+            f"ELSE string_split({stripped}, '{sep}') END")
+
+
+def _window_words_sql(source: str, ts: str, name: str) -> str:
+    return f"""
+SELECT timezone('UTC', to_timestamp((floor(epoch_us({ts}) / 5000000) + 1) * 5)) AS window_end, word,
+       count(*)::BIGINT AS {name}
+FROM (SELECT {ts}, unnest({_split_sql('line', ' ')}) AS word FROM ({source})) GROUP BY ALL"""
+
+
+SQL_BATCH_WORD_TOTALS_SQL = _window_words_sql("SELECT arrived_at, line FROM socket_lines", "arrived_at", "total")
+
+WORD_COUNT_TO_DATABASE_SQL = _window_words_sql("SELECT arrived_at, line FROM socket_lines", "arrived_at",
+                                               "wordcount")
+
+TOPIC_WORD_COUNT_SQL = _window_words_sql(
+    "SELECT \"timestamp\", decode(value, 'replace') AS line FROM access_messages WHERE value IS NOT NULL",
+    '"timestamp"', "count")
+
+AGENT_EVENT_WORD_COUNT_SQL = _window_words_sql(
+    r"SELECT received_at, regexp_replace(decode(body, 'replace'), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS line "
+    "FROM agent_events", "received_at", "count")
+
+FILE_STREAM_WORD_COUNT_SQL = _window_words_sql("SELECT modified_at, line FROM text_files", "modified_at", "count")
+
+QUOTE_AVERAGE_PUBLISHER_SQL = """
+SELECT symbol, (floor(epoch_us("timestamp") / 5000000) + 1) * 5.0 AS "timestamp", avg(price) AS average
+FROM ticks GROUP BY ALL"""
+
+VISIT_SESSIONS_SQL = """
+, g AS (SELECT ip, ts, course_id,
+               CASE WHEN lag(ts) OVER (PARTITION BY ip ORDER BY ts) IS NULL
+                      OR epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY ip ORDER BY ts)) > 1800000000
+                    THEN 1 ELSE 0 END AS new_session FROM course),
+s AS (SELECT *, sum(new_session) OVER (PARTITION BY ip ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT ip, min(ts) AS session_start, max(ts) AS session_end, count(*)::BIGINT AS clicks,
+       count(DISTINCT course_id)::BIGINT AS courses
+FROM s GROUP BY ip, sid"""
+
+SLIDING_VISITOR_COUNTS_SQL = """
+, w AS (SELECT ip, floor(epoch_us(ts) / 2000000)::BIGINT * 2 AS s FROM course
+        UNION ALL
+        SELECT ip, floor(epoch_us(ts) / 2000000)::BIGINT * 2 - 2 AS s FROM course
+        WHERE epoch_us(ts) < (floor(epoch_us(ts) / 2000000)::BIGINT * 2 - 2 + 3) * 1000000)
+SELECT timezone('UTC', to_timestamp(s)) AS window_start, timezone('UTC', to_timestamp(s + 3)) AS window_end,
+       count(DISTINCT ip)::BIGINT AS visitors, count(*)::BIGINT AS clicks
+FROM w GROUP BY s"""
