@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from flowstats.functions import (
     decode_utf8, mask_tail, parse_int, parse_log_time, split_fields, split_keep_inner, utc_date,
 )
+from flowstats.operators.rows import select_where
 
 # The course id: an optionally signed integer, a dot, then no further dot. That is
 # "the text before the segment's last dot is an integer".
@@ -67,14 +68,13 @@ def _accepted(classified: DataFrame) -> Column:
 def parse_access_log(messages: DataFrame, course_prefix: str = "/class") -> DataFrame:
     """Accepted messages as typed click rows."""
     classified = classify_access_log(messages, course_prefix)
-    return classified.where(_accepted(classified)).select(*CLICK_COLUMNS)
+    return select_where(classified, _accepted(classified), CLICK_COLUMNS)
 
 
 def access_log_rejects(messages: DataFrame, course_prefix: str = "/class") -> DataFrame:
     """Rejected messages with their decoded text and the reason."""
     classified = classify_access_log(messages, course_prefix)
-    return (classified.where(~_accepted(classified))
-            .select("topic", "partition", "offset", "line", "reason"))
+    return select_where(classified, ~_accepted(classified), ["topic", "partition", "offset", "line", "reason"])
 
 
 def course_clicks(clicks: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from flowstats.functions import decode_utf8, parse_decimal, parse_log_time, utc_date
 from flowstats.operators.ordered import trailing_mean
+from flowstats.operators.rows import select_where
 
 # Text that starts like a JSON array or object and ends like one; with
 # try_parse_json this rejects valid JSON followed by trailing text.
@@ -46,8 +47,8 @@ def classify_ticks(messages: DataFrame) -> DataFrame:
 def parse_ticks(messages: DataFrame) -> DataFrame:
     """Accepted ticks: ``(partition, offset, symbol, price, timestamp)``."""
     classified = classify_ticks(messages)
-    return (classified.where(F.col("symbol").isNotNull() & F.col("price").isNotNull())
-            .select("partition", "offset", "symbol", "price", "timestamp"))
+    return select_where(classified, F.col("symbol").isNotNull() & F.col("price").isNotNull(),
+                        ["partition", "offset", "symbol", "price", "timestamp"])
 
 
 def classify_records(messages: DataFrame) -> DataFrame:
@@ -82,7 +83,7 @@ def parse_records(messages: DataFrame) -> DataFrame:
     """Accepted records: ``(partition, offset, symbol, trade_time, price, timestamp)``."""
     classified = classify_records(messages)
     ok = F.col("symbol").isNotNull() & F.col("price").isNotNull() & F.col("trade_time").isNotNull()
-    return classified.where(ok).select("partition", "offset", "symbol", "trade_time", "price", "timestamp")
+    return select_where(classified, ok, ["partition", "offset", "symbol", "trade_time", "price", "timestamp"])
 
 
 def latest_prices(records: DataFrame, decimals: int = 6) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flowstats.functions import split_keep_inner, strip_control
 from flowstats.functions.numbers import DECIMAL_TEXT, INTEGER_TEXT
+from flowstats.operators.rows import select_where
 
 # A valid line after trimming: user, item and rating fields, then anything. The
 # three groups are exactly the first three comma-separated fields.
@@ -47,15 +48,15 @@ def classify_rating_lines(lines: DataFrame) -> DataFrame:
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:
     """Valid lines as ``(line_id, user_id, item_id, rating)``; repeats all kept."""
-    return (classify_rating_lines(lines)
-            .where(F.col("user_id").isNotNull() & F.col("rating").isNotNull())
-            .select("line_id", "user_id", "item_id", "rating"))
+    classified = classify_rating_lines(lines)
+    return select_where(classified, F.col("user_id").isNotNull() & F.col("rating").isNotNull(),
+                        ["line_id", "user_id", "item_id", "rating"])
 
 
 def rating_line_rejects(lines: DataFrame) -> DataFrame:
     """Every line that is not valid, untouched, with the reason."""
-    return (classify_rating_lines(lines).where(F.col("reason").isNotNull())
-            .select("line_id", "source_file", "line_no", "line", "reason"))
+    return select_where(classify_rating_lines(lines), F.col("reason").isNotNull(),
+                        ["line_id", "source_file", "line_no", "line", "reason"])
 
 
 def latest_ratings(ratings: DataFrame, order: str = "line_id") -> DataFrame:

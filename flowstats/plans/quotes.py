@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowstats.operators import quotes as Q
+from flowstats.operators.rows import select_where
 from flowstats.sources import read_table
 
 
@@ -36,8 +37,8 @@ def quote_message_rejects(spark: SparkSession, folder: str) -> DataFrame:
     cols = ["topic", "partition", "offset", "line", "reason"]
     bad_ticks = Q.classify_ticks(_topic(spark, folder, "stock-ticks"))
     bad_records = Q.classify_records(_topic(spark, folder, "stock-records"))
-    return (bad_ticks.where(F.col("reason").isNotNull()).select(*cols)
-            .unionByName(bad_records.where(F.col("reason").isNotNull()).select(*cols)))
+    return (select_where(bad_ticks, F.col("reason").isNotNull(), cols)
+            .unionByName(select_where(bad_records, F.col("reason").isNotNull(), cols)))
 
 
 def symbol_average_price(spark: SparkSession, folder: str) -> DataFrame:
