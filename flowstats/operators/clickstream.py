@@ -65,10 +65,12 @@ def _accepted(classified: DataFrame) -> Column:
             & F.col("url").isNotNull() & F.col("course_id").isNotNull())
 
 
-def parse_access_log(messages: DataFrame, course_prefix: str = "/class") -> DataFrame:
-    """Accepted messages as typed click rows."""
+def parse_access_log(messages: DataFrame, course_prefix: str = "/class",
+                     columns: list[str] | None = None) -> DataFrame:
+    """Accepted messages as typed click rows; ``columns`` keeps only those the caller
+    needs, so the scan reads nothing more."""
     classified = classify_access_log(messages, course_prefix)
-    return select_where(classified, _accepted(classified), CLICK_COLUMNS)
+    return select_where(classified, _accepted(classified), columns or CLICK_COLUMNS)
 
 
 def access_log_rejects(messages: DataFrame, course_prefix: str = "/class") -> DataFrame:

@@ -14,8 +14,8 @@ from flowstats.operators import recommend as C
 from flowstats.sources import read_table
 
 
-def _clicks(spark: SparkSession, folder: str) -> DataFrame:
-    return K.parse_access_log(read_table(spark, folder, "access_messages"))
+def _clicks(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    return K.parse_access_log(read_table(spark, folder, "access_messages"), columns=list(columns) or None)
 
 
 def parse_access_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,53 +30,53 @@ def access_log_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def course_daily_clicks(spark: SparkSession, folder: str) -> DataFrame:
     """Course clicks per log day and course."""
-    return K.course_daily_counts(_clicks(spark, folder))
+    return K.course_daily_counts(_clicks(spark, folder, "ts", "course_id"))
 
 
 def referrer_daily_clicks(spark: SparkSession, folder: str) -> DataFrame:
     """Course clicks per log day, referring host and course."""
-    return K.referrer_daily_counts(_clicks(spark, folder)).select("day", "host", "course_id", "click_count")
+    return K.referrer_daily_counts(_clicks(spark, folder, "ts", "course_id", "referer")).select("day", "host", "course_id", "click_count")
 
 
 def course_counter_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Daily course counters over a dense grid of days and courses, 0 where absent."""
-    daily = K.course_daily_counts(_clicks(spark, folder))
+    daily = K.course_daily_counts(_clicks(spark, folder, "ts", "course_id"))
     return K.counter_lookup(K.dense_day_course_grid(daily), daily, ["day", "course_id"])
 
 
 def late_click_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per log day: clicks, clicks that arrived after the day ended, longest delay."""
-    return K.late_click_profile(_clicks(spark, folder))
+    return K.late_click_profile(_clicks(spark, folder, "ts", "course_id", "arrived_at"))
 
 
 def top_courses_daily(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most clicked courses of each day."""
-    return K.top_courses_daily(K.course_daily_counts(_clicks(spark, folder)), 10)
+    return K.top_courses_daily(K.course_daily_counts(_clicks(spark, folder, "ts", "course_id")), 10)
 
 
 def hourly_status_clicks(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted requests per hour and status class."""
-    return K.hourly_status_counts(_clicks(spark, folder))
+    return K.hourly_status_counts(_clicks(spark, folder, "ts", "status_code", "course_id"))
 
 
 def daily_course_visitors(spark: SparkSession, folder: str) -> DataFrame:
     """Exact distinct visitors and clicks per day and course."""
-    return K.daily_course_visitors(_clicks(spark, folder))
+    return K.daily_course_visitors(_clicks(spark, folder, "ts", "course_id", "ip"))
 
 
 def daily_course_visitors_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Sketched distinct visitors (exact clicks) per day and course."""
-    return K.daily_course_visitors_approx(_clicks(spark, folder))
+    return K.daily_course_visitors_approx(_clicks(spark, folder, "ts", "course_id", "ip"))
 
 
 def search_term_clicks(spark: SparkSession, folder: str) -> DataFrame:
     """Course clicks per day, referring host and search term."""
-    return K.search_term_clicks(_clicks(spark, folder))
+    return K.search_term_clicks(_clicks(spark, folder, "ts", "course_id", "referer"))
 
 
 def heavy_client_ips(spark: SparkSession, folder: str) -> DataFrame:
     """Client addresses producing at least one percent of accepted requests."""
-    return K.heavy_clients(_clicks(spark, folder), 0.01)
+    return K.heavy_clients(_clicks(spark, folder, "ip", "ts", "course_id"), 0.01)
 
 
 def masked_click_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,7 +86,7 @@ def masked_click_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def course_cf_from_clicks(spark: SparkSession, folder: str) -> DataFrame:
     """Item-CF course scores per client address, from one implicit rating per click pair."""
-    scores = C.item_cf_scores(K.click_ratings(_clicks(spark, folder)))
+    scores = C.item_cf_scores(K.click_ratings(_clicks(spark, folder, "ip", "course_id")))
     return scores.select(F.col("user_id").alias("ip"), F.col("item_id").alias("course_id"), "score")
 
 
