@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import os
+import re
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -40,10 +44,14 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Streaming checkpoints, landed tables and lineage cuts all go below it, so they
-    survive the loss of any executor. The setting belongs to the deployment; the
-    jobs never invent one.
+    survive the loss of any executor. The setting belongs to the deployment. Only a
+    session in local mode, where one machine runs everything, gets a temporary
+    folder when it names none.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder and re.match(r"local(\[|$)", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="flowstats-"))
+        folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder (HDFS, S3, ...) "
@@ -65,3 +73,21 @@ def cut_lineage(spark: SparkSession, df, job: str):
     path = f"{run_dir(spark, job)}/table"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of every executor, once per session."""
+    context = spark.sparkContext
+    if getattr(context, "_flowstats_shipped", False):
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="flowstats-")
+    archive = os.path.join(folder, "flowstats.zip")
+    with zipfile.ZipFile(archive, "w") as out:
+        for top, _, names in os.walk(package):
+            for name in names:
+                if name.endswith(".py"):
+                    path = os.path.join(top, name)
+                    out.write(path, os.path.relpath(path, os.path.dirname(package)))
+    context.addPyFile(archive)
+    context._flowstats_shipped = True
