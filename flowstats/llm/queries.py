@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowstats.llm.decontaminate import find_benchmark_items
+from flowstats.llm.language import identify_language, train_tagger
+from flowstats.llm.minhash import near_duplicates
 from flowstats.llm.packing import pack_documents
 from flowstats.llm.quality import judge_documents
 
@@ -32,3 +35,30 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     packed = pack_documents(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
     return packed.select(F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset", "window", "step_id")
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the least doc_id of its class of near copies."""
+    found = near_duplicates(table(spark, folder, "documents"))
+    return found.select(F.col("id").alias("doc_id"), F.col("class").alias("class_id"), "copies")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """One row for every benchmark item found in a document."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = find_benchmark_items(docs, table(spark, folder, "benchmark"))
+    return found.select("doc_id", F.explode("benchmark_matches").alias("m")).select(
+        "doc_id", F.col("m.item").alias("item_id"), "m.similarity", "m.first_word")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The predicted language of every document, and whether it was kept from training."""
+    docs = table(spark, folder, "documents").withColumn("held_out", held_out(F.col("doc_id")))
+    tagger = train_tagger(docs.where(~F.col("held_out")))
+    return identify_language(docs.select("doc_id", "held_out", "text"), tagger).select(
+        "doc_id", "held_out", "lang_pred", "score")
+
+
+def held_out(doc_id: Column) -> Column:
+    """A quarter of all ids, never learned from; null ids are learned from."""
+    return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
