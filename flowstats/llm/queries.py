@@ -12,6 +12,7 @@ from flowstats.llm.language import identify_language, train_tagger
 from flowstats.llm.minhash import near_duplicates
 from flowstats.llm.packing import pack_documents
 from flowstats.llm.quality import judge_documents
+from flowstats.llm.suffixes import remove_repeated_strings
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -62,3 +63,11 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def held_out(doc_id: Column) -> Column:
     """A quarter of all ids, never learned from; null ids are learned from."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
+
+
+def repeated_string_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that occur twice."""
+    found = remove_repeated_strings(table(spark, folder, "documents"))
+    length = F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return found.select(F.col("id").alias("doc_id"), "n_bytes", length.alias("n_removed"),
+                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
