@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from flowstats.llm.decontaminate import find_benchmark_items
 from flowstats.llm.language import identify_language, train_tagger
+from flowstats.llm.lines import remove_repeated_lines
 from flowstats.llm.minhash import near_duplicates
 from flowstats.llm.packing import pack_documents
+from flowstats.llm.personal import KINDS, find_personal_data, written
 from flowstats.llm.quality import judge_documents
 from flowstats.llm.suffixes import remove_repeated_strings
+from flowstats.llm.token_counts import count_section_tokens
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -71,3 +74,24 @@ def repeated_string_removal(spark: SparkSession, folder: str) -> DataFrame:
     length = F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
     return found.select(F.col("id").alias("doc_id"), "n_bytes", length.alias("n_removed"),
                         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def line_deduplication(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without later occurrences of repeated passages of three lines."""
+    cleaned = remove_repeated_lines(table(spark, folder, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_lines", "n_removed_lines", "text")
+
+
+def section_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The tokens of every document, in all and by line."""
+    counted = count_section_tokens(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+    return counted.withColumnRenamed("id", "doc_id")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data and credentials in every document."""
+    found = find_personal_data(table(spark, folder, "documents"))
+    counts = [F.size(F.filter("fixed", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
+              for k, name in enumerate(KINDS[:4])]
+    return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(written(F.col("fixed")).cast("binary"), 256).alias("base_sha256"),
+                        written(F.col("spans")).alias("spans"))
