@@ -272,7 +272,7 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     distinct = cut_lineage(spark, texts.select("doc", "text").join(held, "doc").select("text", "held").mapInArrow(
         lambda b: _cut_batches(b, length), "key long, content long, bytes binary")
         .groupBy("key", "content").agg(F.first("bytes").alias("bytes"), F.count(F.lit(1)).alias("copies")), "strings")
-    large = distinct.groupBy("key").count().where(F.col("count") > LARGE_GROUP).select("key")
+    large = cut_lineage(spark, distinct.groupBy("key").count().where(F.col("count") > LARGE_GROUP).select("key"), "strings")
     solved = (distinct.join(large, "key", "left_anti").repartition("key").sortWithinPartitions("key")
               .mapInArrow(lambda b: _sort_batches(b, length), f"key long, content long, spans {_SPAN}"))
     # Groups too large for a task: each string is counted under its own hash.
