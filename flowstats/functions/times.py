@@ -6,6 +6,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The parser alone would take years of five digits with a sign.
+LOG_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+
+
 def parse_log_time(c: Column) -> Column:
     """Parse exactly ``yyyy-MM-dd HH:mm:ss`` as a UTC instant, else null.
 
@@ -13,7 +17,7 @@ def parse_log_time(c: Column) -> Column:
     text give null. The zone is written into the text, so the session time zone
     plays no part.
     """
-    return F.try_to_timestamp(F.concat(c, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX"))
+    return F.when(c.rlike(LOG_TIME), F.try_to_timestamp(F.concat(c, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX")))
 
 
 def utc_date(ts: Column) -> Column:

@@ -166,10 +166,10 @@ def daily_course_visitors_approx(clicks: DataFrame, lg_entries: int = 14) -> Dat
 
     A sketch keeps at most 2**lg_entries hashes per group, so memory per group is
     fixed; below that many visitors it is exact, above it the relative standard
-    error is about 2**(-lg_entries / 2).
+    error is about 2**(-lg_entries / 2). Sketches skip empty strings, hence the prefix.
     """
     return (course_clicks(clicks).groupBy(utc_date(F.col("ts")).alias("day"), "course_id")
-            .agg(F.theta_sketch_estimate(F.theta_sketch_agg("ip", lg_entries)).alias("visitors_estimate"),
+            .agg(F.theta_sketch_estimate(F.theta_sketch_agg(F.concat(F.lit("ip:"), F.col("ip")), lg_entries)).alias("visitors_estimate"),
                  F.count(F.lit(1)).alias("clicks")))
 
 

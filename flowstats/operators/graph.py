@@ -12,7 +12,7 @@ from flowstats.operators.skew import HOT_MIN_ROWS, HOT_SHARE, hot_keys, salted_j
 from flowstats.session import cut_lineage
 
 
-def item_components(ratings: DataFrame, max_iterations: int = 100, hot_share: float = HOT_SHARE,
+def item_components(ratings: DataFrame, hot_share: float = HOT_SHARE,
                     hot_min_rows: int = HOT_MIN_ROWS) -> DataFrame:
     """Connected components of the co-rating graph, labelled by the smallest item id.
 
@@ -31,7 +31,7 @@ def item_components(ratings: DataFrame, max_iterations: int = 100, hot_share: fl
                         "components_edges")
     labels = cut_lineage(spark, items.select("item_id").distinct().withColumn("label", F.col("item_id")),
                          "components_labels")
-    for _ in range(max_iterations):
+    while True:
         offered = edges.join(labels.withColumnRenamed("item_id", "b"), "b").select(
             F.col("a").alias("item_id"), "label")
         best = labels.unionByName(offered).groupBy("item_id").agg(F.min("label").alias("label"))
@@ -80,8 +80,10 @@ def item_rank(weights: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
         moved = (new.join(rank.withColumnRenamed("rank", "old"), "item_id")
                  .select(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0])
         rank = new
-        if moved is not None and moved <= tolerance:
+        if moved is None or moved <= tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks still move by {moved} after {max_iterations} iterations")
     return rank.select("item_id", "rank")
 
 

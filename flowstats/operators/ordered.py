@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowstats.session import cut_lineage
+
 
 def _bucket_count(df: DataFrame, buckets: int | None) -> int:
     if buckets:
@@ -24,10 +26,13 @@ def range_buckets(df: DataFrame, order: list, buckets: int | None = None) -> Dat
     """Add ``_bucket``: the index of the contiguous range of ``order`` a row falls in.
 
     Range partitioning samples the order to pick balanced bounds, and partition
-    ids follow the order, so ``_bucket`` is monotone in ``order``.
+    ids follow the order, so ``_bucket`` is monotone in ``order``. The samples, and so
+    the bounds, differ each time a plan runs; the rows are therefore written down with
+    their bucket, and every later step reads the same ones.
     """
     n = _bucket_count(df, buckets)
-    return df.repartitionByRange(n, *order).withColumn("_bucket", F.spark_partition_id())
+    placed = df.repartitionByRange(n, *order).withColumn("_bucket", F.spark_partition_id())
+    return cut_lineage(df.sparkSession, placed, "ordered")
 
 
 def running_total(df: DataFrame, order: str, value: str, out: str = "total",

@@ -14,13 +14,26 @@ from flowstats.functions import decode_utf8, parse_decimal, parse_log_time, utc_
 from flowstats.operators.ordered import trailing_mean
 from flowstats.operators.rows import select_where
 
-# Text that starts like a JSON array or object and ends like one; with
-# try_parse_json this rejects valid JSON followed by trailing text.
+# Text that starts like a JSON array or object and ends like one.
 JSON_CONTAINER = r"(?s)^\s*[\[{].*[\]}]\s*\z"
 
 
 def _json(text: Column) -> Column:
-    return F.when(text.rlike(JSON_CONTAINER), F.try_parse_json(text))
+    """The text as one JSON array or object, else null.
+
+    The parser stops after a first value and ignores what follows. Inside a larger
+    object with a field behind it, anything but a single value breaks that object.
+    """
+    whole = F.try_parse_json(F.concat(F.lit('{"body":'), text, F.lit(',"complete":true}')))
+    return F.when(text.rlike(JSON_CONTAINER) & F.try_variant_get(whole, "$.complete", "boolean"),
+                  F.try_variant_get(whole, "$.body", "variant"))
+
+
+def _price(doc: Column, path: str) -> Column:
+    """A JSON number, in any notation, or a string holding a plain decimal number."""
+    text = parse_decimal(F.try_variant_get(doc, path, "string"), allow_padding=True)
+    kind = F.schema_of_variant(F.try_variant_get(doc, path, "variant"))
+    return F.when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), F.try_variant_get(doc, path, "double")).otherwise(text)
 
 
 def classify_ticks(messages: DataFrame) -> DataFrame:
@@ -36,7 +49,7 @@ def classify_ticks(messages: DataFrame) -> DataFrame:
     staged = (staged
               .withColumn("symbol", F.try_variant_get(F.col("_el"), "$.StockSymbol", "string"))
               .withColumn("_price", F.try_variant_get(F.col("_el"), "$.LastTradePrice", "string"))
-              .withColumn("price", parse_decimal(F.col("_price"), allow_padding=True)))
+              .withColumn("price", _price(F.col("_el"), "$.LastTradePrice")))
     reason = (F.when(F.col("_doc").isNull(), F.lit("not json"))
               .when(F.col("symbol").isNull(), F.lit("no symbol"))
               .when(F.col("_price").isNull(), F.lit("no price"))
@@ -47,7 +60,7 @@ def classify_ticks(messages: DataFrame) -> DataFrame:
 def parse_ticks(messages: DataFrame) -> DataFrame:
     """Accepted ticks: ``(partition, offset, symbol, price, timestamp)``."""
     classified = classify_ticks(messages)
-    return select_where(classified, F.col("symbol").isNotNull() & F.col("price").isNotNull(),
+    return select_where(classified, F.col("reason").isNull(),
                         ["partition", "offset", "symbol", "price", "timestamp"])
 
 
@@ -68,7 +81,7 @@ def classify_records(messages: DataFrame) -> DataFrame:
               .withColumn("_price", field("price"))
               .withColumn("_date", field("date"))
               .withColumn("_time", field("time"))
-              .withColumn("price", parse_decimal(F.col("_price"), allow_padding=True))
+              .withColumn("price", _price(F.col("_doc"), "$.price"))
               .withColumn("trade_time", parse_log_time(F.concat_ws(" ", "_date", "_time"))))
     missing = (F.col("symbol").isNull() | F.col("_price").isNull() | F.col("_date").isNull()
                | F.col("_time").isNull())
@@ -82,8 +95,7 @@ def classify_records(messages: DataFrame) -> DataFrame:
 def parse_records(messages: DataFrame) -> DataFrame:
     """Accepted records: ``(partition, offset, symbol, trade_time, price, timestamp)``."""
     classified = classify_records(messages)
-    ok = F.col("symbol").isNotNull() & F.col("price").isNotNull() & F.col("trade_time").isNotNull()
-    return select_where(classified, ok, ["partition", "offset", "symbol", "trade_time", "price", "timestamp"])
+    return select_where(classified, F.col("reason").isNull(), ["partition", "offset", "symbol", "trade_time", "price", "timestamp"])
 
 
 def latest_prices(records: DataFrame, decimals: int = 6) -> DataFrame:

@@ -152,7 +152,7 @@ def holdout_evaluation(ratings: DataFrame, order: str = "line_id", hot_share: fl
                        F.count("score").alias("covered"),
                        F.avg(F.abs("err")).alias("mae"),
                        F.sqrt(F.avg(F.col("err") * F.col("err"))).alias("rmse"))
-            .select("n", "covered", (F.col("covered") / F.col("n")).alias("coverage"), "mae", "rmse"))
+            .select("n", "covered", F.try_divide("covered", "n").alias("coverage"), "mae", "rmse"))
 
 
 def neighbours_topk(weights: DataFrame, k: int = 20) -> DataFrame:

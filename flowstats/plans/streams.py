@@ -141,12 +141,6 @@ def blacklist_filter(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/kept").select("line_id", "line", "key")
 
 
-def nonempty_batch_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
-    out = run_dir(spark, "batch_counts")
-    SM.run_arrival_counts(spark, stream_table(spark, folder, "access_messages"), out, 10)
-    return SM.arrival_count_totals(spark, out)
-
-
 def offset_tracking_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Consume both access topics from stored offsets of group ``offset-demo``; a
     second start resumes from the stored ranges and reads nothing again."""
@@ -191,8 +185,7 @@ def quote_relay(spark: SparkSession, folder: str) -> DataFrame:
     channel received, one row per (partition, offset)."""
     out = run_dir(spark, "quote_relay")
     channel_dir = f"{out}/channel"
-    SQ.run_relay(spark, _topic_stream(spark, folder, "stock-ticks"), out,
-                 lambda: SQ.FolderChannel(channel_dir, "stock-ticks"))
+    SQ.run_relay(spark, _topic_stream(spark, folder, "stock-ticks"), out, SQ.folder_channel(channel_dir))
     return SQ.channel_messages(spark, channel_dir)
 
 

@@ -69,19 +69,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+# A micro-batch takes in about this much at most, so an archive is read in several.
+BATCH_BYTES = str(64 << 30)
+
+
 def stream_table(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one table as a stream of the files that land for it in ``folder``.
+    """Read one table, a file or a folder of part files, as a stream.
 
     Files already present are read first; the checkpoint of the query that
     consumes the stream records which files were read, so each is read once.
     """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}.parquet")
-              .option("recursiveFileLookup", "false"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    # A stream takes a single file only by a pattern, here one that fits just this table.
+    pattern = table_path(folder, name).removesuffix("t") + "[t]"
+    return stream_folder(spark, pattern, name, max_files_per_trigger)
 
 
 def stream_folder(spark: SparkSession, path: str, name: str,
@@ -90,4 +91,6 @@ def stream_folder(spark: SparkSession, path: str, name: str,
     reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     return reader.parquet(path)

@@ -36,9 +36,9 @@ def arrival_count_totals(spark: SparkSession, out: str) -> DataFrame:
             .agg(F.sum("messages").cast("bigint").alias("messages")))
 
 
-def stored_positions(spark: SparkSession, out: str) -> DataFrame:
-    """Next offset to read per partition: the end of the last stored range."""
-    ranges = read_batches(spark, f"{out}/offsets", RANGES)
+def stored_positions(spark: SparkSession, out: str, before_batch: int) -> DataFrame:
+    """Next offset to read per partition: the end of the last range stored before a batch."""
+    ranges = read_batches(spark, f"{out}/offsets", RANGES).where(F.col("batch_id") < before_batch)
     return ranges.groupBy("topic", "partition").agg(F.max("until_offset").alias("start_offset"))
 
 
@@ -50,15 +50,25 @@ def run_offset_tracking(spark: SparkSession, messages: DataFrame, commits: DataF
     Start positions: the ranges this job stored earlier, else the group's latest
     committed offsets, else the earliest offset of the partition. ``log_table`` is
     the log as a batch table, used to find each partition's earliest offset.
+
+    The first batch after a restart may be one whose ranges are stored but whose
+    progress is not. Only ranges of batches before it count, so it is read in full
+    again and replaces its own output.
     """
-    starts = M.committed_starts(log_table, commits, group_id)
-    stored = stored_positions(spark, out)
-    starts = (starts.join(stored.withColumnRenamed("start_offset", "_stored"), ["topic", "partition"], "left")
-              .select("topic", "partition", F.coalesce("_stored", "start_offset").alias("start_offset")))
-    starts = spark.createDataFrame(starts.collect(), starts.schema)  # one row per partition
+    committed = M.committed_starts(log_table, commits, group_id)
+    known: list[DataFrame] = []
+
+    def starts(batch_id: int) -> DataFrame:
+        """Where this run began, settled at its first batch."""
+        if not known:
+            stored = stored_positions(spark, out, batch_id).withColumnRenamed("start_offset", "_stored")
+            found = committed.join(stored, ["topic", "partition"], "left").select(
+                "topic", "partition", F.coalesce("_stored", "start_offset").alias("start_offset"))
+            known.append(spark.createDataFrame(found.collect(), found.schema))  # one row per partition
+        return known[0]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        consumed = M.read_from(batch, starts).persist()
+        consumed = M.read_from(batch, starts(batch_id)).persist()
         try:
             ranges = M.offset_ranges(consumed)
             write_batch(ranges, f"{out}/consumed", batch_id)

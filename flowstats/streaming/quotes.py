@@ -4,13 +4,8 @@ stream-stream join."""
 
 from __future__ import annotations
 
-import base64
-import json
-import os
-import uuid
-from typing import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -104,50 +99,23 @@ def current_history(spark: SparkSession, out: str) -> DataFrame:
     return Q.latest_prices(log).select("symbol", "trade_time", "price")
 
 
-class FolderChannel:
-    """A publish-subscribe channel that appends messages to files in a folder.
+def folder_channel(folder: str) -> Callable[[DataFrame, int], None]:
+    """A publish-subscribe channel kept as JSON lines in a folder of any file system.
 
-    Stands in for a broker channel where none is reachable; one file per
-    publishing task and attempt, one JSON line per message.
+    Stands in for a broker channel where none is reachable. A batch that is sent again
+    replaces its first delivery.
     """
-
-    def __init__(self, folder: str, channel: str):
-        self.folder = folder
-        self.channel = channel
-
-    def open(self):
-        os.makedirs(self.folder, exist_ok=True)
-        return open(os.path.join(self.folder, f"{self.channel}-{uuid.uuid4().hex}.jsonl"), "a", encoding="utf-8")
-
-    @staticmethod
-    def publish(handle, partition: int, offset: int, payload: bytes | None) -> None:
-        body = None if payload is None else base64.b64encode(payload).decode("ascii")
-        handle.write(json.dumps({"partition": partition, "offset": offset, "payload": body}) + "\n")
-
-
-def _relay(channel_factory: Callable[[], FolderChannel]):
-    def relay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        channel = channel_factory()
-        with channel.open() as handle:
-            for batch in batches:
-                for partition, offset, payload in zip(batch["partition"], batch["offset"], batch["value"]):
-                    channel.publish(handle, int(partition), int(offset), payload)
-                yield batch[["partition", "offset"]]
-    return relay
+    def publish(messages: DataFrame, batch_id: int) -> None:
+        (messages.select("partition", "offset", F.base64("value").alias("payload"))
+         .write.mode("overwrite").json(f"{folder}/batch_id={batch_id}"))
+    return publish
 
 
 def run_relay(spark: SparkSession, messages: DataFrame, out: str,
-              channel_factory: Callable[[], FolderChannel]) -> None:
-    """Forward every message payload unchanged to a channel, at least once, and land
-    the delivered (partition, offset) pairs of every micro-batch."""
-    delivered_schema = StructType([StructField("partition", IntegerType()), StructField("offset", LongType())])
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        delivered = batch.select("partition", "offset", "value").mapInPandas(_relay(channel_factory),
-                                                                            delivered_schema)
-        write_batch(delivered, f"{out}/delivered", batch_id)
-
-    run_available(messages.writeStream.foreachBatch(handle), f"{out}/checkpoint")
+              publish: Callable[[DataFrame, int], None]) -> None:
+    """Hand every message of every micro-batch unchanged to ``publish``, at least once."""
+    run_available(messages.writeStream.foreachBatch(
+        lambda batch, batch_id: publish(batch.select("partition", "offset", "value"), batch_id)), f"{out}/checkpoint")
 
 
 def channel_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,12 +126,9 @@ def channel_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_tick_record_join(spark: SparkSession, ticks_stream: DataFrame, records_stream: DataFrame,
-                         symbols: DataFrame, out: str, lateness: str = "30 days") -> None:
+                         symbols: DataFrame, out: str) -> None:
     """Stream-stream join of ticks and records of the same listed stock within five
-    seconds; the watermarks allow ``lateness`` so late messages still match, and
-    bound how long unmatched rows stay in state."""
-    ticks = Q.parse_ticks(ticks_stream).withWatermark("timestamp", lateness)
-    records = Q.parse_records(records_stream).withWatermark("timestamp", lateness)
-    pairs = Q.tick_record_pairs(ticks, records, symbols, 5)
+    seconds. A message matches however late it arrives, so both sides stay in state."""
+    pairs = Q.tick_record_pairs(Q.parse_ticks(ticks_stream), Q.parse_records(records_stream), symbols, 5)
     writer = pairs.writeStream.format("parquet").option("path", f"{out}/pairs").outputMode("append")
     run_available(writer, f"{out}/checkpoint")

@@ -14,7 +14,6 @@ from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.errors import AnalysisException
 from pyspark.sql.types import LongType, StructField, StructType
 
 log = logging.getLogger("flowstats.streaming")
@@ -46,10 +45,10 @@ def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: list | N
 
 def read_batches(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
     """All rows of a batch-keyed table (``batch_id`` included); empty if none landed."""
-    try:
+    path = spark._jvm.org.apache.hadoop.fs.Path(table)
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
         return spark.read.parquet(table)
-    except AnalysisException:
-        return spark.createDataFrame([], StructType(schema.fields + [StructField("batch_id", LongType())]))
+    return spark.createDataFrame([], StructType(schema.fields + [StructField("batch_id", LongType())]))
 
 
 def batches_to(table: str, build: Callable[[DataFrame, int], DataFrame],

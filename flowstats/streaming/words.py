@@ -51,9 +51,9 @@ def run_window_counts_to_jdbc(spark: SparkSession, lines: DataFrame, ts: str, ou
                               table: str, seconds: int = 5, properties: dict | None = None) -> None:
     """Append each micro-batch's ``(window_end, word, wordcount, batch_id)`` rows to a
     relational table through Spark's JDBC writer, which binds values as
-    parameters (quotes and tabs in words are stored as they are)."""
+    parameters (quotes and tabs in words are stored as they are). Words go into the
+    database's type for text of any length."""
     props = dict(properties or {})
-    props.setdefault("createTableColumnTypes", "word VARCHAR(4000)")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         counts = (W.window_word_counts(W.words(batch, " ", keep=[ts]), ts, seconds, "wordcount")

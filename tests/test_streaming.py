@@ -112,8 +112,7 @@ def test_relay_delivers_every_payload(spark, small_dir):
     msgs = spark.read.parquet(f"{small_dir}/quote_messages.parquet").where("topic = 'stock-ticks'")
     _land(spark, msgs, land, 0)
     channel = os.path.join(out, "channel")
-    SQ.run_relay(spark, stream_folder(spark, land, "quote_messages", 1), out,
-                 lambda: SQ.FolderChannel(channel, "stock-ticks"))
+    SQ.run_relay(spark, stream_folder(spark, land, "quote_messages", 1), out, SQ.folder_channel(f"file:{channel}"))
     got = SQ.channel_messages(spark, channel)
     assert got.count() == msgs.count()
     assert got.join(msgs.select("partition", "offset", "value"), ["partition", "offset"]).where(
