@@ -27,6 +27,7 @@ PAD = 0                      # fills the last window of a text
 EXCERPTS_PER_LANGUAGE = 1500
 EXCERPT_CHARS = 400
 EPOCHS = 4
+LEAST_STEPS = 300            # a small sample is read more often
 BATCH = 256
 UNKNOWN = "und"
 
@@ -136,7 +137,9 @@ class ByteTagger:
         rng, losses, step = np.random.default_rng(seed), [], 0
         slow = [np.zeros_like(w) for w in self.weights()]
         square = [np.zeros_like(w) for w in self.weights()]
-        total = epochs * max(1, -(-len(windows) // BATCH))
+        batches = max(1, -(-len(windows) // BATCH))
+        epochs = max(epochs, -(-LEAST_STEPS // batches))
+        total = epochs * batches
         for _ in range(epochs):
             order = rng.permutation(len(windows))
             for start in range(0, len(order), BATCH):

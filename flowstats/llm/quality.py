@@ -146,7 +146,9 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", host_col: str = "so
     fails (null: none, or no host); ``kept`` is false in either case.
     """
     measures = cut_lineage(docs.sparkSession, document_measures(docs, id_col, host_col, text_col), "quality")
+    # Written down, the few rejected hosts are joined without gathering a host's documents.
+    rejected = cut_lineage(docs.sparkSession, rejected_hosts(measures), "quality")
     rules = rule_failures()
-    return (measures.join(rejected_hosts(measures), "host", "left")
+    return (measures.join(rejected, "host", "left")
             .withColumn("base_failed", rules["few_words"] | rules["repeated"])
             .withColumn("kept", ~F.col("base_failed") & F.col("host_failures").isNull()))
