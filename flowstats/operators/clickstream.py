@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from flowstats.functions import (
     decode_utf8, mask_tail, parse_int, parse_log_time, split_fields, split_keep_inner, utc_date,
 )
+from flowstats.operators.ordered import gap_sessions, running_count, with_previous
 from flowstats.operators.rows import select_where
 
 # The course id: an optionally signed integer, a dot, then no further dot. That is
@@ -21,6 +22,8 @@ COURSE_SEGMENT = r"(?s)^([+-]?[0-9]+)\.[^.]*\z"
 
 CLICK_COLUMNS = ["topic", "partition", "offset", "ip", "ts", "url", "course_id",
                  "status_code", "referer", "arrived_at"]
+# Orders clicks of the same second: by arrival.
+ARRIVAL = ["arrived_at", "topic", "partition", "offset"]
 
 
 def classify_access_log(messages: DataFrame, course_prefix: str = "/class") -> DataFrame:
@@ -84,16 +87,20 @@ def course_clicks(clicks: DataFrame) -> DataFrame:
     return clicks.where(F.col("course_id") != 0)
 
 
-def with_host(clicks: DataFrame) -> DataFrame:
-    """Add the referring ``host`` and drop clicks without one.
+def referring_host(referer: Column) -> Column:
+    """The host that a referrer names, null when it names none.
 
     Each ``//`` becomes ``/`` in one left-to-right pass, the text is split on ``/``
     with trailing empty parts dropped, and the second part is the host when more
     than two parts remain. The host keeps its port and case.
     """
-    parts = split_keep_inner(F.replace(F.col("referer"), F.lit("//"), F.lit("/")), "/")
-    host = F.when(F.size(parts) > 2, F.get(parts, 1))
-    return clicks.withColumn("host", host).where(F.col("host").isNotNull() & (F.col("host") != ""))
+    parts = split_keep_inner(F.replace(referer, F.lit("//"), F.lit("/")), "/")
+    return F.when((F.size(parts) > 2) & (F.get(parts, 1) != ""), F.get(parts, 1))
+
+
+def with_host(clicks: DataFrame) -> DataFrame:
+    """Add the referring ``host`` and drop clicks without one."""
+    return clicks.withColumn("host", referring_host(F.col("referer"))).where(F.col("host").isNotNull())
 
 
 def course_daily_counts(clicks: DataFrame) -> DataFrame:
@@ -211,3 +218,48 @@ def click_ratings(clicks: DataFrame) -> DataFrame:
     """One rating of 1.0 per distinct (client address, course)."""
     return (course_clicks(clicks).select(F.col("ip").alias("user_id"), F.col("course_id").alias("item_id"))
             .distinct().withColumn("rating", F.lit(1.0)))
+
+
+def session_referrers(clicks: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Per visit session: the referring host of its first click (null if that click has
+    none) and the number of distinct courses."""
+    sessions = gap_sessions(course_clicks(clicks), "ip", "ts", gap_minutes * 60)
+    return (sessions.groupBy("ip", "session_start")
+            .agg(F.min_by(referring_host(F.col("referer")), F.struct("ts", *ARRIVAL)).alias("host"),
+                 F.count_distinct("course_id").alias("courses")))
+
+
+def course_moves(clicks: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """How often visitors go from one course straight to another within a session, and in
+    how many sessions."""
+    sessions = gap_sessions(course_clicks(clicks), "ip", "ts", gap_minutes * 60)
+    steps = with_previous(sessions, ["ip"], ["ts", *ARRIVAL], ["session_start", "course_id"])
+    moved = steps.where((F.col("previous.session_start") == F.col("session_start"))
+                        & (F.col("previous.course_id") != F.col("course_id")))
+    return (moved.groupBy(F.col("previous.course_id").alias("from_course"), F.col("course_id").alias("to_course"))
+            .agg(F.count(F.lit(1)).alias("moves"), F.count_distinct("ip", "session_start").alias("sessions")))
+
+
+def arrival_lags(clicks: DataFrame) -> DataFrame:
+    """Per topic partition and arrival hour: messages, and the least, median, 99th
+    percentile and greatest lag in seconds between log time and arrival.
+
+    Percentiles are exact: each is the first lag, in ascending order, whose position
+    reaches that share of the group. Positions come from ``running_count``, so a busy
+    partition's hour is spread over tasks.
+    """
+    group = ["topic", "partition", "hour"]
+    lags = clicks.select("topic", "partition", F.window("arrived_at", "1 hour").start.alias("hour"),
+                         (F.unix_micros("arrived_at") - F.unix_micros("ts")).alias("lag"))
+    placed = running_count(lags.withColumn("_group", F.struct(*group)), "_group", [*group, "lag"], "position")
+    sizes = placed.groupBy(*group).agg(F.count(F.lit(1)).alias("messages"))
+
+    def seconds(micros: Column) -> Column:
+        return micros / F.lit(1_000_000)
+
+    def reaches(percent: int) -> Column:
+        return F.min(F.when(F.col("position") * 100 >= F.col("messages") * percent, F.col("lag")))
+
+    return (placed.join(sizes, group).groupBy(*group, "messages")
+            .agg(seconds(F.min("lag")).alias("min_lag"), seconds(reaches(50)).alias("median_lag"),
+                 seconds(reaches(99)).alias("p99_lag"), seconds(F.max("lag")).alias("max_lag")))

@@ -129,3 +129,21 @@ def gap_sessions(df: DataFrame, key: str, ts: str, gap_seconds: int,
     return (flagged.join(carried, [key, "_bucket"])
             .withColumn("session_start", F.coalesce(F.col("_start_here"), F.col("_carried")))
             .drop("_bucket", "_prev_bucket_last", "_new", "_start_here", "_carried"))
+
+
+def with_previous(df: DataFrame, keys: list, order: list, columns: list,
+                  buckets: int | None = None) -> DataFrame:
+    """Add ``previous``: the ``columns`` of the row before in ``order`` among rows with the
+    same ``keys``, as a struct; null for the first one. Rows with a null key are left out.
+
+    The first row of a bucket takes the last row of its keys in an earlier bucket.
+    """
+    b = range_buckets(df, keys + order, buckets)
+    row = F.struct(*columns)
+    by_bucket = Window.partitionBy(*keys).orderBy("_bucket")
+    carried = (b.groupBy(*keys, "_bucket").agg(F.max_by(row, F.struct(*order)).alias("_last"))
+               .select(*keys, "_bucket", F.lag("_last").over(by_bucket).alias("_carried")))
+    inside = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    return (b.join(carried, keys + ["_bucket"])
+            .withColumn("previous", F.coalesce(F.lag(row).over(inside), F.col("_carried")))
+            .drop("_bucket", "_carried"))

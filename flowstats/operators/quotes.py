@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowstats.functions import decode_utf8, parse_decimal, parse_log_time, utc_date
-from flowstats.operators.ordered import trailing_mean
+from flowstats.operators.ordered import trailing_mean, with_previous
 from flowstats.operators.rows import select_where
 
 # Text that starts like a JSON array or object and ends like one.
@@ -111,6 +111,61 @@ def latest_prices(records: DataFrame, decimals: int = 6) -> DataFrame:
             .withColumn("price", F.round("price", decimals)))
 
 
+def price_corrections(records: DataFrame, decimals: int = 6) -> DataFrame:
+    """Per symbol and UTC trade date: how often a record was sent again with another
+    price, and the largest such change (0 when nothing was corrected).
+
+    Each version of a (symbol, trade_time) is compared with the one that arrived before it.
+    """
+    versions = with_previous(records.withColumn("price", F.round("price", decimals)), ["symbol", "trade_time"],
+                             ["timestamp", "partition", "offset"], ["price"])
+    change = F.abs(F.col("price") - F.col("previous.price"))
+    return (versions.groupBy("symbol", utc_date(F.col("trade_time")).alias("trade_date"))
+            .agg(F.count(F.when(change > 0, 1)).alias("corrections"),
+                 F.round(F.coalesce(F.max(change), F.lit(0.0)), decimals).alias("largest_change")))
+
+
+def compare_feeds(ticks: DataFrame, history: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Per listed symbol and UTC day: number and mean price of its ticks beside those of
+    its stored records. A day that only one feed covers has 0 and null for the other.
+
+    Both feeds are folded to one row per name and day before they meet the listing.
+    """
+    listing = symbols.select("symbol", "code").distinct()
+
+    def daily(rows: DataFrame, time: str, name: str) -> DataFrame:
+        return rows.groupBy(F.col("symbol").alias(name), utc_date(F.col(time)).alias("day")).agg(
+            F.count(F.lit(1)).alias("n"), F.sum("price").alias("total"))
+
+    tick_days = daily(ticks, "timestamp", "symbol").join(listing.select("symbol").distinct(), "symbol")
+    record_days = daily(history, "trade_time", "code").join(listing, "code")
+    both = tick_days.select("symbol", "day", F.col("n").alias("t"), F.col("total").alias("t_total")).unionByName(
+        record_days.select("symbol", "day", F.col("n").alias("r"), F.col("total").alias("r_total")),
+        allowMissingColumns=True)
+    return both.groupBy("symbol", "day").agg(
+        F.coalesce(F.sum("t"), F.lit(0)).alias("ticks"), (F.sum("t_total") / F.sum("t")).alias("tick_average"),
+        F.coalesce(F.sum("r"), F.lit(0)).alias("records"), (F.sum("r_total") / F.sum("r")).alias("record_average"))
+
+
+def daily_last_ticks(ticks: DataFrame) -> DataFrame:
+    """Each symbol's last tick of every UTC day, as ``last(timestamp, partition, offset, price)``."""
+    return ticks.groupBy("symbol", utc_date(F.col("timestamp")).alias("day")).agg(
+        F.max(F.struct("timestamp", "partition", "offset", "price")).alias("last"))
+
+
+def price_board(last_ticks: DataFrame) -> DataFrame:
+    """Current price of each symbol and the last price of its trading day before.
+
+    ``last_ticks`` holds rows of ``daily_last_ticks``, a day's possibly several times.
+    """
+    days = last_ticks.groupBy("symbol", "day").agg(F.max("last").alias("last"))
+    current = days.groupBy("symbol").agg(F.max("last").alias("now"))
+    before = F.when(F.col("last.timestamp") < F.col("now.timestamp"), F.col("last"))
+    return (days.join(current, "symbol").groupBy("symbol", "now").agg(F.max(before).alias("before"))
+            .select("symbol", F.col("now.price").alias("price"), F.col("now.timestamp").alias("updated_at"),
+                    F.col("before.price").alias("previous_close")))
+
+
 def daily_ohlc(history: DataFrame) -> DataFrame:
     """Open, high, low, close and trade count per symbol and UTC trade date."""
     return (history.groupBy("symbol", utc_date(F.col("trade_time")).alias("trade_date"))

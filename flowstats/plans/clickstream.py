@@ -90,6 +90,21 @@ def course_cf_from_clicks(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select(F.col("user_id").alias("ip"), F.col("item_id").alias("course_id"), "score")
 
 
+def referrer_session_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Per visit session: the host its first click came from and the courses it covered."""
+    return K.session_referrers(_clicks(spark, folder, "ip", "ts", "course_id", "referer", *K.ARRIVAL))
+
+
+def next_course_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """Which course visitors open next after each course, to suggest where to continue."""
+    return K.course_moves(_clicks(spark, folder, "ip", "ts", "course_id", *K.ARRIVAL))
+
+
+def stream_lag_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """How far messages arrive behind their log time, the basis for watermark delays."""
+    return K.arrival_lags(_clicks(spark, folder, "topic", "partition", "ts", "course_id", "arrived_at"))
+
+
 # Reference SQL (DuckDB dialect) over the raw ``access_messages`` table.
 ACCESS_LOG_SQL = r"""
 WITH m AS (
@@ -196,3 +211,29 @@ tot AS (SELECT a, sum(n) AS total FROM cooc GROUP BY a)
 SELECT r.ip, c.a AS course_id, sum(c.n) / t.total AS score
 FROM cooc c JOIN r ON c.b = r.course_id JOIN tot t ON t.a = c.a
 GROUP BY r.ip, c.a, t.total"""
+
+
+SESSIONS_SQL = ACCESS_LOG_SQL + """,
+g AS (SELECT *, CASE WHEN epoch_us(ts) - epoch_us(lag(ts) OVER w) <= 1800000000 THEN 0 ELSE 1 END AS opens,
+             lag(course_id) OVER w AS from_course
+      FROM course WINDOW w AS (PARTITION BY ip ORDER BY ts, arrived_at, topic, "partition", "offset")),
+s AS (SELECT *, sum(opens) OVER (PARTITION BY ip ORDER BY ts, arrived_at, topic, "partition", "offset"
+                                 ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+"""
+
+REFERRER_SESSION_PATHS_SQL = SESSIONS_SQL + """
+SELECT s.ip, min(s.ts) AS session_start, count(DISTINCT s.course_id)::BIGINT AS courses,
+       min(h.host) FILTER (WHERE s.opens = 1 AND h.host <> '') AS host
+FROM s LEFT JOIN (SELECT DISTINCT topic, "partition", "offset", host FROM hosted) h
+  ON s.topic = h.topic AND s."partition" = h."partition" AND s."offset" = h."offset"
+GROUP BY s.ip, s.sid"""
+
+NEXT_COURSE_MOVES_SQL = SESSIONS_SQL + """
+SELECT from_course, course_id AS to_course, count(*)::BIGINT AS moves, count(DISTINCT (ip, sid))::BIGINT AS sessions
+FROM s WHERE opens = 0 AND from_course <> course_id GROUP BY from_course, course_id"""
+
+STREAM_LAG_PROFILE_SQL = ACCESS_LOG_SQL + """
+SELECT topic, "partition", date_trunc('hour', arrived_at) AS hour, count(*)::BIGINT AS messages,
+       min(lag) / 1e6 AS min_lag, quantile_disc(lag, 0.5) / 1e6 AS median_lag,
+       quantile_disc(lag, 0.99) / 1e6 AS p99_lag, max(lag) / 1e6 AS max_lag
+FROM (SELECT *, epoch_us(arrived_at) - epoch_us(ts) AS lag FROM clicks) GROUP BY ALL"""

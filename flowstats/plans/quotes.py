@@ -51,6 +51,17 @@ def price_history(spark: SparkSession, folder: str) -> DataFrame:
     return Q.latest_prices(Q.parse_records(_topic(spark, folder, "stock-records")))
 
 
+def record_price_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Records sent again with a corrected price, per code and trade date."""
+    return Q.price_corrections(Q.parse_records(_topic(spark, folder, "stock-records")))
+
+
+def quote_feed_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Tick and record prices of each listed stock side by side per day, to find gaps and drift."""
+    return Q.compare_feeds(ticks(spark, folder), price_history(spark, folder),
+                           read_table(spark, folder, "listed_symbols"))
+
+
 def daily_price_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Daily open, high, low and close per code from the price history."""
     return Q.daily_ohlc(price_history(spark, folder))
@@ -152,3 +163,28 @@ FROM ticks t JOIN listed_symbols s ON s.symbol = t.symbol
 JOIN records r ON r.symbol = s.code AND abs(epoch_us(r."timestamp") - epoch_us(t."timestamp")) <= 5000000"""
 
 QUOTE_HISTORY_STORE_SQL = QUOTES_SQL + "SELECT symbol, trade_time, price FROM history"
+
+
+RECORD_PRICE_CORRECTIONS_SQL = QUOTES_SQL + """
+SELECT symbol, CAST(trade_time AS DATE) AS trade_date, count(*) FILTER (WHERE change > 0)::BIGINT AS corrections,
+       round(coalesce(max(change), 0), 6) AS largest_change
+FROM (SELECT *, abs(round(price, 6) - lag(round(price, 6)) OVER (
+        PARTITION BY symbol, trade_time ORDER BY "timestamp", "partition", "offset")) AS change FROM records)
+GROUP BY ALL"""
+
+QUOTE_FEED_COMPARISON_SQL = QUOTES_SQL + """,
+l AS (SELECT DISTINCT symbol, code FROM listed_symbols),
+t AS (SELECT symbol, CAST("timestamp" AS DATE) AS day, count(*) AS n, avg(price) AS a
+      FROM ticks WHERE symbol IN (SELECT symbol FROM l) GROUP BY ALL),
+r AS (SELECT l.symbol, CAST(trade_time AS DATE) AS day, count(*) AS n, avg(price) AS a
+      FROM history h JOIN l ON h.symbol = l.code GROUP BY ALL)
+SELECT symbol, day, coalesce(t.n, 0)::BIGINT AS ticks, t.a AS tick_average, coalesce(r.n, 0)::BIGINT AS records,
+       r.a AS record_average
+FROM t FULL JOIN r USING (symbol, day)"""
+
+LATEST_PRICE_BOARD_SQL = QUOTES_SQL + """,
+o AS (SELECT *, CAST("timestamp" AS DATE) AS day, max(CAST("timestamp" AS DATE)) OVER (PARTITION BY symbol) AS today
+      FROM ticks)
+SELECT symbol, arg_max(price, ("timestamp", "partition", "offset")) AS price, max("timestamp") AS updated_at,
+       arg_max(price, ("timestamp", "partition", "offset")) FILTER (WHERE day < today) AS previous_close
+FROM o GROUP BY symbol"""

@@ -109,6 +109,13 @@ def agent_event_word_count(spark: SparkSession, folder: str) -> DataFrame:
     return SW.window_word_totals(spark, out)
 
 
+def word_count_per_event(spark: SparkSession, folder: str) -> DataFrame:
+    """Every occurrence of a word in the socket lines with its count so far."""
+    out = run_dir(spark, "word_count_per_event")
+    SW.run_word_landing(spark, _socket_lines(spark, folder), out)
+    return SW.counts_at_each_word(spark, out)
+
+
 def file_stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts over landed files per 5-second interval of file arrival."""
     out = run_dir(spark, "file_stream_word_count")
@@ -180,6 +187,13 @@ def quote_history_store(spark: SparkSession, folder: str) -> DataFrame:
     return SQ.current_history(spark, out)
 
 
+def latest_price_board(spark: SparkSession, folder: str) -> DataFrame:
+    """Current price and previous close of every stock, for live display."""
+    out = run_dir(spark, "price_board")
+    SQ.run_price_board(spark, _topic_stream(spark, folder, "stock-ticks"), out)
+    return SQ.current_board(spark, out)
+
+
 def quote_relay(spark: SparkSession, folder: str) -> DataFrame:
     """Every stock-ticks payload forwarded unchanged to a channel; returns what the
     channel received, one row per (partition, offset)."""
@@ -249,3 +263,10 @@ SLIDING_VISITOR_COUNTS_SQL = """
 SELECT timezone('UTC', to_timestamp(s)) AS window_start, timezone('UTC', to_timestamp(s + 3)) AS window_end,
        count(DISTINCT ip)::BIGINT AS visitors, count(*)::BIGINT AS clicks
 FROM w GROUP BY s"""
+
+
+WORD_COUNT_PER_EVENT_SQL = f"""
+SELECT line_id, position::INTEGER AS position, word,
+       row_number() OVER (PARTITION BY word ORDER BY line_id, position)::BIGINT AS running_count
+FROM (SELECT line_id, unnest(w) AS word, unnest(range(1, len(w) + 1)) AS position
+      FROM (SELECT line_id, {_split_sql('line', ' ')} AS w FROM socket_lines))"""

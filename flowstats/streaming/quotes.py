@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    DecimalType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
+    DateType, DecimalType, DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
 )
 
 from flowstats.functions import utc_date
@@ -99,6 +99,29 @@ def current_history(spark: SparkSession, out: str) -> DataFrame:
     return Q.latest_prices(log).select("symbol", "trade_time", "price")
 
 
+def run_price_board(spark: SparkSession, messages: DataFrame, out: str) -> None:
+    """Land every micro-batch's last tick per symbol and day, and its rejects. The board is
+    read from these few rows, so it is current after each batch and replays change nothing."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        classified = Q.classify_ticks(batch).persist()
+        try:
+            write_batch(classified.where(F.col("reason").isNotNull())
+                        .select("topic", "partition", "offset", "line", "reason"), f"{out}/rejects", batch_id)
+            write_batch(Q.daily_last_ticks(classified.where(F.col("reason").isNull())), f"{out}/last_ticks", batch_id)
+        finally:
+            classified.unpersist()
+
+    run_available(messages.writeStream.foreachBatch(handle), f"{out}/checkpoint")
+
+
+def current_board(spark: SparkSession, out: str) -> DataFrame:
+    """Each symbol's current price and the last one of its trading day before."""
+    tick = StructType([StructField("timestamp", TimestampType()), StructField("partition", IntegerType()),
+                       StructField("offset", LongType()), StructField("price", DoubleType())])
+    return Q.price_board(read_batches(spark, f"{out}/last_ticks", StructType([
+        StructField("symbol", StringType()), StructField("day", DateType()), StructField("last", tick)])))
+
+
 def folder_channel(folder: str) -> Callable[[DataFrame, int], None]:
     """A publish-subscribe channel kept as JSON lines in a folder of any file system.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from flowstats.operators import ordered as O
 from flowstats.operators import words as W
@@ -144,3 +144,18 @@ def run_blacklist_filter(spark: SparkSession, lines: DataFrame, blacklist: DataF
             keyed.unpersist()
 
     run_available(lines.writeStream.foreachBatch(handle), f"{out}/checkpoint")
+
+
+def run_word_landing(spark: SparkSession, lines: DataFrame, out: str) -> None:
+    """Land every micro-batch's words with their line and position."""
+    run_available(lines.writeStream.foreachBatch(batches_to(
+        f"{out}/words", lambda batch, batch_id: W.positioned_words(batch, " ", ["line_id"]))), f"{out}/checkpoint")
+
+
+def counts_at_each_word(spark: SparkSession, out: str) -> DataFrame:
+    """Every landed word with its count so far, in order of line and position."""
+    schema = StructType([StructField("line_id", LongType()), StructField("word", StringType()),
+                         StructField("position", IntegerType())])
+    landed = read_batches(spark, f"{out}/words", schema)
+    return O.running_count(landed, "word", ["line_id", "position"]).select(
+        "line_id", "position", "word", "running_count")

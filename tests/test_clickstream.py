@@ -85,3 +85,8 @@ def test_approximate_visitors_are_close(spark, odd_dir):
     assert (small["visitors"] == small["visitors_estimate"]).all()
     rel = (both["visitors_estimate"] - both["visitors"]).abs() / both["visitors"]
     assert (rel <= 0.15).all() and (rel <= 0.05).mean() >= 0.95
+
+
+@pytest.mark.parametrize("name", ["referrer_session_paths", "next_course_moves", "stream_lag_profile"])
+def test_session_and_lag_jobs_match_reference_sql(spark, small_dir, name):
+    assert len(compare_with_sql(spark, small_dir, getattr(P, name), getattr(P, name.upper() + "_SQL")))

@@ -83,3 +83,13 @@ def test_median_within_rank_bound(spark, small_dir):
         assert n == row.ticks
         ranks = [i + 1 for i, p in enumerate(prices) if p == row.median_price]
         assert any(abs(r - math.ceil(n / 2)) <= 0.01 * n + 1 for r in ranks)
+
+
+@pytest.mark.parametrize("name", ["record_price_corrections", "quote_feed_comparison"])
+def test_feed_checks_match_reference_sql(spark, small_dir, name):
+    assert len(compare_with_sql(spark, small_dir, getattr(P, name), getattr(P, name.upper() + "_SQL")))
+
+
+def test_price_board_matches_reference_sql(spark, small_dir):
+    from flowstats.plans.streams import latest_price_board
+    assert len(compare_with_sql(spark, small_dir, latest_price_board, P.LATEST_PRICE_BOARD_SQL))

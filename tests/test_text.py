@@ -97,3 +97,8 @@ def test_characters_count_spaces(spark):
     got = {r["chr"]: r["count"] for r in W.chars(df).groupBy("chr").count().collect()}
     assert got == {"a": 2, "b": 1, " ": 1}
     assert pd.Series(got).sum() == 4
+
+
+def test_word_count_per_event_matches_reference_sql(spark, small_dir):
+    from flowstats.plans import streams
+    assert len(compare_with_sql(spark, small_dir, streams.word_count_per_event, streams.WORD_COUNT_PER_EVENT_SQL))
