@@ -15,6 +15,7 @@ from flowstats.functions import (
 )
 from flowstats.operators.ordered import gap_sessions, running_count, with_previous
 from flowstats.operators.rows import select_where
+from flowstats.session import cut_lineage
 
 # The course id: an optionally signed integer, a dot, then no further dot. That is
 # "the text before the segment's last dot is an integer".
@@ -200,7 +201,8 @@ def heavy_clients(clicks: DataFrame, share: float = 0.01) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("requests"),
                    F.count(F.when(F.col("course_id") != 0, 1)).alias("course_requests"),
                    F.count_distinct(utc_date(F.col("ts"))).alias("days_active")))
-    total = clicks.select(F.count(F.lit(1))).scalar()
+    per_ip = cut_lineage(clicks.sparkSession, per_ip, "clients")
+    total = per_ip.select(F.sum("requests")).scalar()
     return (per_ip.where(F.col("requests") >= total * F.lit(share))
             .select("ip", "requests", (F.col("requests") / total).alias("share"),
                     "course_requests", "days_active"))

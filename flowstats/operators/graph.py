@@ -74,7 +74,8 @@ def item_rank(weights: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
                .agg((F.lit((1 - damping) / n) + F.lit(damping) * F.sum(F.col("rank") * F.col("weight")))
                     .alias("rank")))
         if i % check_every:
-            rank = new
+            # A state that the next one is compared with is written down too.
+            rank = new if (i + 1) % check_every else cut_lineage(spark, new, "rank_state")
             continue
         new = cut_lineage(spark, new, "rank_state")
         moved = (new.join(rank.withColumnRenamed("rank", "old"), "item_id")

@@ -62,3 +62,27 @@ def read_from(messages: DataFrame, starts: DataFrame) -> DataFrame:
     """Messages at or after their partition's start offset."""
     return (messages.join(F.broadcast(starts), ["topic", "partition"])
             .where(F.col("offset") >= F.col("start_offset")).drop("start_offset"))
+
+
+def group_lags(log: DataFrame, commits: DataFrame) -> DataFrame:
+    """Per consumer group and partition of the topics it reads: its committed offset, the
+    messages still waiting from there on, and the time of the oldest.
+
+    The committed offsets of all groups cut a partition into stretches. Messages are folded
+    to one row per stretch in one pass, whatever the number of groups. Only the offsets,
+    one per group and partition, are broadcast.
+    """
+    place = ["topic", "partition"]
+    committed = commits.groupBy("group_id", *place).agg(F.max_by("until_offset", "commit_id").alias("committed_offset"))
+    marks = committed.groupBy(*place).agg(F.sort_array(F.collect_set("committed_offset")).alias("marks"))
+    passed = F.coalesce(F.size(F.filter("marks", lambda m: m <= F.col("offset"))), F.lit(0))
+    stretches = (log.join(F.broadcast(marks), place, "left")
+                 .groupBy(*place, F.when(F.col("marks").isNull(), 0).otherwise(passed).alias("stretch"))
+                 .agg(F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("oldest")))
+    first = F.coalesce(F.array_position("marks", F.col("committed_offset")), F.lit(0))
+    waits = F.col("stretch") >= F.col("first")
+    return (commits.select("group_id", "topic").distinct().join(stretches, "topic")
+            .join(committed.join(marks, place).withColumn("first", first).drop("marks"), ["group_id", *place], "left")
+            .fillna(0, ["first"]).groupBy("group_id", *place, "committed_offset")
+            .agg(F.coalesce(F.sum(F.when(waits, F.col("n"))), F.lit(0)).alias("waiting"),
+                 F.min(F.when(waits, F.col("oldest"))).alias("oldest_waiting")))

@@ -83,6 +83,14 @@ def _score_parts(weights: DataFrame, ratings: DataFrame, hot_share: float,
                  F.sum("n").alias("n_sum")))
 
 
+def scores_from_weights(weights: DataFrame, ratings: DataFrame, hot_share: float = HOT_SHARE,
+                        hot_min_rows: int = HOT_MIN_ROWS) -> DataFrame:
+    """Score of every item reachable from each user's ratings."""
+    parts = _score_parts(weights, ratings, hot_share, hot_min_rows)
+    return parts.select("user_id", F.col("item_a").alias("item_id"),
+                        (F.col("n_rating") / F.col("row_total")).alias("score"))
+
+
 def item_cf_scores(ratings: DataFrame, hot_share: float = HOT_SHARE,
                    hot_min_rows: int = HOT_MIN_ROWS) -> DataFrame:
     """Scores for every user and every item reachable from the user's ratings.
@@ -90,9 +98,19 @@ def item_cf_scores(ratings: DataFrame, hot_share: float = HOT_SHARE,
     ``ratings`` must hold one rating per user and item (see ``latest_ratings``).
     """
     weights = normalise_rows(cooccurrence(item_pairs(ratings, hot_share, hot_min_rows)))
-    parts = _score_parts(weights, ratings, hot_share, hot_min_rows)
-    return parts.select("user_id", F.col("item_a").alias("item_id"),
-                        (F.col("n_rating") / F.col("row_total")).alias("score"))
+    return scores_from_weights(weights, ratings, hot_share, hot_min_rows)
+
+
+def strongest_reasons(picks: DataFrame, weights: DataFrame, ratings: DataFrame) -> DataFrame:
+    """For each recommended item, the rated item that adds most to its score, and how much
+    (ties by item id bytes). Each pick only meets its own user's ratings."""
+    rated = ratings.select("user_id", F.col("item_id").alias("reason_item"), "rating")
+    cells = weights.select(F.col("item_a").alias("item_id"), F.col("item_b").alias("reason_item"), "n", "row_total")
+    parts = picks.join(rated, "user_id").join(cells, ["item_id", "reason_item"])
+    best = F.min(F.struct((-F.col("n") * F.col("rating")).alias("less"), "reason_item", "row_total"))
+    return (parts.groupBy("user_id", "rank", "item_id").agg(best.alias("best"))
+            .select("user_id", "rank", "item_id", "best.reason_item",
+                    (-F.col("best.less") / F.col("best.row_total")).alias("partial")))
 
 
 def mean_filled_scores(ratings: DataFrame, hot_share: float = HOT_SHARE,
@@ -138,14 +156,23 @@ def split_latest_per_user(ratings: DataFrame, order: str = "line_id"):
 
 def holdout_evaluation(ratings: DataFrame, order: str = "line_id", hot_share: float = HOT_SHARE,
                        hot_min_rows: int = HOT_MIN_ROWS) -> DataFrame:
-    """Coverage, MAE and RMSE of mean-filled scores against each user's latest rating."""
+    """Coverage, MAE and RMSE of mean-filled scores against each user's latest rating.
+
+    Only the held-out items are scored: each meets its own user's other ratings.
+    """
     train, test = split_latest_per_user(ratings, order)
-    scores = mean_filled_scores(train, hot_share, hot_min_rows).select(
-        "user_id", "item_id", F.col("score"))
+    weights = normalise_rows(cooccurrence(item_pairs(train, hot_share, hot_min_rows)))
+    cells = weights.select(F.col("item_a").alias("item_id"), "item_b", "n", "row_total")
+    known = train.select("user_id", F.col("item_id").alias("item_b"), F.col("rating").alias("known"))
+    parts = (test.select("user_id", "item_id").join(known, "user_id").join(cells, ["item_id", "item_b"])
+             .groupBy("user_id", "item_id", "row_total")
+             .agg(F.sum(F.col("n") * F.col("known")).alias("n_rating"), F.sum("n").alias("n_sum")))
     means = train.groupBy("user_id").agg(F.avg("rating").alias("user_mean"))
+    score = F.col("user_mean") + (F.col("n_rating") - F.col("user_mean") * F.col("n_sum")) / F.col("row_total")
     scored = (test.select("user_id", "item_id", "rating")
-              .join(scores, ["user_id", "item_id"], "left")
+              .join(parts, ["user_id", "item_id"], "left")
               .join(means, "user_id", "left")
+              .withColumn("score", score)
               .withColumn("prediction", F.coalesce("score", "user_mean"))
               .withColumn("err", F.col("prediction") - F.col("rating")))
     return (scored.agg(F.count(F.lit(1)).alias("n"),

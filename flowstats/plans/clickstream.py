@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from flowstats.operators import clickstream as K
 from flowstats.operators import recommend as C
+from flowstats.session import cut_lineage
 from flowstats.sources import read_table
 
 
@@ -40,7 +41,7 @@ def referrer_daily_clicks(spark: SparkSession, folder: str) -> DataFrame:
 
 def course_counter_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Daily course counters over a dense grid of days and courses, 0 where absent."""
-    daily = K.course_daily_counts(_clicks(spark, folder, "ts", "course_id"))
+    daily = cut_lineage(spark, K.course_daily_counts(_clicks(spark, folder, "ts", "course_id")), "course_days")
     return K.counter_lookup(K.dense_day_course_grid(daily), daily, ["day", "course_id"])
 
 
@@ -86,7 +87,8 @@ def masked_click_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def course_cf_from_clicks(spark: SparkSession, folder: str) -> DataFrame:
     """Item-CF course scores per client address, from one implicit rating per click pair."""
-    scores = C.item_cf_scores(K.click_ratings(_clicks(spark, folder, "ip", "course_id")))
+    ratings = cut_lineage(spark, K.click_ratings(_clicks(spark, folder, "ip", "course_id")), "click_ratings")
+    scores = C.item_cf_scores(ratings)
     return scores.select(F.col("user_id").alias("ip"), F.col("item_id").alias("course_id"), "score")
 
 

@@ -38,6 +38,13 @@ def resume_from_committed_offsets(spark: SparkSession, folder: str, group_id: st
     return M.read_from(log, starts).select("topic", "partition", "offset", "value", "timestamp")
 
 
+def consumer_group_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """How many messages each consumer group has still to read, and since when."""
+    columns = ["topic", "partition", "offset", "timestamp"]
+    log = _log(spark, folder).select(*columns).unionByName(read_table(spark, folder, "quote_messages").select(*columns))
+    return M.group_lags(log, read_table(spark, folder, "offset_commits"))
+
+
 # Reference SQL (DuckDB dialect) over ``access_messages`` and ``offset_commits``.
 NONEMPTY_BATCH_COUNTS_SQL = """
 SELECT timezone('UTC', to_timestamp(floor(epoch_us("timestamp") / 10000000) * 10)) AS window_start,
@@ -77,3 +84,15 @@ s AS (SELECT m.topic, m."partition", coalesce(c.committed, min(m."offset")) AS s
 SELECT m.topic, m."partition", count(*)::BIGINT AS messages, min(m."offset") AS from_offset,
        max(m."offset") + 1 AS until_offset
 FROM access_messages m JOIN s USING (topic, "partition") WHERE m."offset" >= s.start GROUP BY ALL"""
+
+
+CONSUMER_GROUP_LAG_SQL = """
+WITH m AS (SELECT topic, "partition", "offset", timezone('UTC', "timestamp") AS t FROM access_messages
+           UNION ALL SELECT topic, "partition", "offset", timezone('UTC', "timestamp") FROM quote_messages),
+c AS (SELECT group_id, topic, "partition", arg_max(until_offset, commit_id) AS committed_offset
+      FROM offset_commits GROUP BY ALL)
+SELECT g.group_id, m.topic, m."partition", c.committed_offset,
+       count(*) FILTER (WHERE m."offset" >= coalesce(c.committed_offset, m."offset"))::BIGINT AS waiting,
+       min(m.t) FILTER (WHERE m."offset" >= coalesce(c.committed_offset, m."offset")) AS oldest_waiting
+FROM (SELECT DISTINCT group_id, topic FROM offset_commits) g JOIN m USING (topic)
+LEFT JOIN c ON c.group_id = g.group_id AND c.topic = m.topic AND c."partition" = m."partition" GROUP BY ALL"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from flowstats.operators import ratings as R
 from flowstats.operators import recommend as C
-from flowstats.session import run_dir
+from flowstats.session import cut_lineage, run_dir
 from flowstats.sinks.stage_text import read_stage_text, read_weights, write_stage
 from flowstats.sources import read_table
 
@@ -26,6 +26,11 @@ def _latest(spark: SparkSession, folder: str) -> DataFrame:
     return R.latest_ratings(R.parse_rating_lines(_lines(spark, folder)))
 
 
+def _latest_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest ratings, written down once for jobs that read them several times."""
+    return cut_lineage(spark, _latest(spark, folder), "latest_ratings")
+
+
 def parse_rating_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid rating line, typed; repeats kept under their own line id."""
     return R.parse_rating_lines(_lines(spark, folder))
@@ -48,30 +53,30 @@ def user_rating_histories(spark: SparkSession, folder: str) -> DataFrame:
 
 def item_pair_emissions(spark: SparkSession, folder: str) -> DataFrame:
     """All ordered item pairs of each user, self pairs included."""
-    return C.item_pairs(_latest(spark, folder)).select("user_id", "item_a", "item_b")
+    return C.item_pairs(_latest_table(spark, folder)).select("user_id", "item_a", "item_b")
 
 
 def item_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
     """Users who rated both items, per ordered item pair."""
-    return C.cooccurrence(C.item_pairs(_latest(spark, folder)))
+    return C.cooccurrence(C.item_pairs(_latest_table(spark, folder)))
 
 
 def cooccurrence_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Co-occurrence cells divided by their row total."""
-    cooc = C.cooccurrence(C.item_pairs(_latest(spark, folder)))
+    cooc = C.cooccurrence(C.item_pairs(_latest_table(spark, folder)))
     return C.normalise_rows(cooc).select("item_a", "item_b", "n", "row_total", "weight")
 
 
 def partial_scores(spark: SparkSession, folder: str) -> DataFrame:
     """weight(a, b) * rating(u, b) for every user u who rated b."""
-    latest = _latest(spark, folder)
+    latest = _latest_table(spark, folder)
     weights = C.normalise_rows(C.cooccurrence(C.item_pairs(latest)))
     return C.partial_scores(weights, latest)
 
 
 def item_cf_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Item-CF scores as one lazy plan (no stage files)."""
-    return C.item_cf_scores(_latest(spark, folder))
+    return C.item_cf_scores(_latest_table(spark, folder))
 
 
 def run_recommender_job(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
@@ -95,10 +100,7 @@ def run_recommender_job(spark: SparkSession, lines: DataFrame, out: str) -> Data
     write_stage(weights, f"{out}/cooccurrence", "cooccurrence")
     write_stage(weights, f"{out}/weights", "weights")
     write_stage(C.partial_scores(weights, latest), f"{out}/partial_scores", "partial_scores")
-    parts = C._score_parts(weights, latest, C.HOT_SHARE, C.HOT_MIN_ROWS)
-    scores = parts.select("user_id", F.col("item_a").alias("item_id"),
-                          (F.col("n_rating") / F.col("row_total")).alias("score"))
-    scores.write.mode("errorifexists").parquet(f"{out}/scores")
+    C.scores_from_weights(weights, latest).write.mode("errorifexists").parquet(f"{out}/scores")
     scores = spark.read.parquet(f"{out}/scores")
     write_stage(scores, f"{out}/scores_text", "scores")
     return scores
@@ -126,23 +128,30 @@ def read_weight_stage_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_unseen_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Ten best-scored unrated items per user."""
-    latest = _latest(spark, folder)
+    latest = _latest_table(spark, folder)
     return C.top_unseen(C.item_cf_scores(latest), latest, 10)
 
 
+def recommendation_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """The rated item that speaks most for each recommendation ("because you rated ...")."""
+    latest = _latest_table(spark, folder)
+    weights = cut_lineage(spark, C.normalise_rows(C.cooccurrence(C.item_pairs(latest))), "weights")
+    return C.strongest_reasons(C.top_unseen(C.scores_from_weights(weights, latest), latest, 10), weights, latest)
+
+
 def mean_filled_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Item-CF scores with unrated items filled by the user's mean rating."""
-    return C.mean_filled_scores(_latest(spark, folder))
+    return C.mean_filled_scores(_latest_table(spark, folder))
 
 
 def recommendation_holdout_eval(spark: SparkSession, folder: str) -> DataFrame:
     """Coverage, MAE and RMSE of mean-filled scores on each user's latest rating."""
-    return C.holdout_evaluation(_latest(spark, folder))
+    return C.holdout_evaluation(_latest_table(spark, folder))
 
 
 def item_neighbours_topk(spark: SparkSession, folder: str) -> DataFrame:
     """Twenty most co-rated other items per item."""
-    cooc = C.cooccurrence(C.item_pairs(_latest(spark, folder)))
+    cooc = C.cooccurrence(C.item_pairs(_latest_table(spark, folder)))
     return C.neighbours_topk(C.normalise_rows(cooc), 20)
 
 
@@ -234,13 +243,13 @@ WHERE rank <= 20"""
 def item_graph_components(spark: SparkSession, folder: str) -> DataFrame:
     """Connected components of the co-rating item graph."""
     from flowstats.operators.graph import item_components
-    return item_components(_latest(spark, folder))
+    return item_components(_latest_table(spark, folder))
 
 
 def item_rank_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Stationary rank of a damped random walk over co-occurrence weights."""
     from flowstats.operators.graph import item_rank
-    weights = C.normalise_rows(C.cooccurrence(C.item_pairs(_latest(spark, folder))))
+    weights = C.normalise_rows(C.cooccurrence(C.item_pairs(_latest_table(spark, folder))))
     return item_rank(weights, 0.85)
 
 
@@ -260,7 +269,7 @@ def latent_factor_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
     from flowstats.operators.factors import fit_predict
     out = run_dir(spark, "latent_factors")
-    train, test = C.split_latest_per_user(_latest(spark, folder))
+    train, test = C.split_latest_per_user(_latest_table(spark, folder))
     predictions, metrics = fit_predict(train, test, model_path=f"{out}/model")
     predictions.write.mode("errorifexists").parquet(f"{out}/predictions")
     metrics.write.mode("errorifexists").parquet(f"{out}/metrics")
@@ -273,3 +282,29 @@ def latent_factor_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 ITEM_RATERS_EXACT_SQL = RATING_CHAIN_SQL + """
 SELECT item_id, count(DISTINCT user_id)::BIGINT AS raters FROM valid GROUP BY item_id"""
+
+
+RECOMMENDATION_REASONS_SQL = RATING_CHAIN_SQL + """,
+picks AS (""" + TOP_UNSEEN_RECOMMENDATIONS_SQL.removeprefix(RATING_CHAIN_SQL) + """)
+SELECT user_id, rank, item_id, reason_item, partial FROM (
+  SELECT p.user_id, p.rank, p.item_id, l.item_id AS reason_item, w.n * l.rating / w.row_total AS partial,
+         row_number() OVER (PARTITION BY p.user_id, p.rank ORDER BY w.n * l.rating DESC, l.item_id) AS place
+  FROM picks p JOIN latest l USING (user_id) JOIN weights w ON w.item_a = p.item_id AND w.item_b = l.item_id)
+WHERE place = 1"""
+
+RECOMMENDATION_HOLDOUT_EVAL_SQL = RATING_CHAIN_SQL + """,
+marked AS (SELECT *, line_id = max(line_id) OVER w AND count(*) OVER w > 1 AS held
+           FROM latest WINDOW w AS (PARTITION BY user_id)),
+train AS (SELECT * FROM marked WHERE NOT held),
+cells AS (SELECT a.item_id AS a, b.item_id AS b, count(*) AS n FROM train a JOIN train b USING (user_id) GROUP BY ALL),
+totals AS (SELECT a, sum(n) AS total FROM cells GROUP BY a),
+means AS (SELECT user_id, avg(rating) AS mean FROM train GROUP BY user_id),
+scored AS (
+  SELECT t.user_id, t.rating, m.mean,
+         m.mean + sum(c.n * (r.rating - m.mean)) / any_value(o.total) AS score
+  FROM marked t JOIN means m USING (user_id) JOIN train r USING (user_id)
+  LEFT JOIN cells c ON c.a = t.item_id AND c.b = r.item_id LEFT JOIN totals o ON o.a = t.item_id
+  WHERE t.held GROUP BY t.user_id, t.item_id, t.rating, m.mean)
+SELECT count(*)::BIGINT AS n, count(score)::BIGINT AS covered, count(score) / count(*) AS coverage,
+       avg(abs(coalesce(score, mean) - rating)) AS mae, sqrt(avg((coalesce(score, mean) - rating) ** 2)) AS rmse
+FROM scored"""

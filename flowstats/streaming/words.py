@@ -110,16 +110,14 @@ def run_running_sum(spark: SparkSession, ticks: DataFrame, out: str, preview: in
     """Report the updated global total after every event.
 
     Each micro-batch computes running totals over its own events (bucketed, see
-    ``running_total``) and adds the total of all earlier batches, read from the
-    landed rows of batches with a smaller id. Events must arrive in ``seq`` order.
+    ``running_total``) and adds the sums of earlier batches, of which one row each is
+    landed. Events must arrive in ``seq`` order.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        earlier = read_batches(session, f"{out}/totals",
-                               StructType([StructField("seq", LongType()), StructField("num", LongType()),
-                                           StructField("total", LongType())]))
-        carried = (earlier.where(F.col("batch_id") < batch_id)
-                   .select(F.coalesce(F.sum("num"), F.lit(0))).first()[0])
+        write_batch(batch.agg(F.sum("num").cast("bigint").alias("batch_sum")), f"{out}/batch_sums", batch_id)
+        sums = read_batches(session, f"{out}/batch_sums", StructType([StructField("batch_sum", LongType())]))
+        carried = sums.where(F.col("batch_id") < batch_id).select(F.coalesce(F.sum("batch_sum"), F.lit(0))).first()[0]
         totals = (O.running_total(batch.select("seq", "num"), "seq", "num", "total")
                   .withColumn("total", (F.col("total") + F.lit(carried)).cast("bigint")))
         write_batch(totals, f"{out}/totals", batch_id)

@@ -141,6 +141,9 @@ def test_score_export_is_key_ordered(spark, small_dir):
 
 
 def test_holdout_evaluation(spark, small_dir):
-    row = P.recommendation_holdout_eval(spark, small_dir).first()
-    assert row["n"] >= row["covered"] >= 0
-    assert row["rmse"] >= row["mae"] >= 0
+    got = compare_with_sql(spark, small_dir, P.recommendation_holdout_eval, P.RECOMMENDATION_HOLDOUT_EVAL_SQL)
+    assert got["covered"][0] > 0
+
+
+def test_reasons_match_reference_sql(spark, small_dir):
+    assert len(compare_with_sql(spark, small_dir, P.recommendation_reasons, P.RECOMMENDATION_REASONS_SQL))

@@ -102,3 +102,8 @@ def test_characters_count_spaces(spark):
 def test_word_count_per_event_matches_reference_sql(spark, small_dir):
     from flowstats.plans import streams
     assert len(compare_with_sql(spark, small_dir, streams.word_count_per_event, streams.WORD_COUNT_PER_EVENT_SQL))
+
+
+def test_consumer_group_lag_matches_reference_sql(spark, small_dir):
+    from flowstats.plans import messages
+    assert len(compare_with_sql(spark, small_dir, messages.consumer_group_lag, messages.CONSUMER_GROUP_LAG_SQL))
