@@ -83,6 +83,14 @@ def access_log_rejects(messages: DataFrame, course_prefix: str = "/class") -> Da
     return select_where(classified, ~_accepted(classified), ["topic", "partition", "offset", "line", "reason"])
 
 
+def distinct_messages(messages: DataFrame) -> DataFrame:
+    """One row per key and value (two null keys are equal) with the place and time of
+    the copy that arrived first, and the number of ``copies``."""
+    first = F.min(F.struct("timestamp", "topic", "partition", "offset")).alias("first")
+    return messages.groupBy("key", "value").agg(first, F.count(F.lit(1)).alias("copies")).select(
+        "key", "value", "first.*", "copies")
+
+
 def course_clicks(clicks: DataFrame) -> DataFrame:
     """Clicks on a course page (course id not 0), whatever the HTTP status."""
     return clicks.where(F.col("course_id") != 0)

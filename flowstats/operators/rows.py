@@ -1,4 +1,5 @@
-"""Splitting parsed rows into accepted and rejected ones without re-parsing."""
+"""Splitting parsed rows into accepted and rejected ones without re-parsing, or
+stopping at the first rejected one."""
 
 from __future__ import annotations
 
@@ -16,3 +17,10 @@ def select_where(df: DataFrame, condition: Column, columns: list) -> DataFrame:
     when the row is dropped) keeps the parse to a single evaluation.
     """
     return df.select(F.inline(F.when(condition, F.array(F.struct(*columns)))))
+
+
+def stop_at_reject(classified: DataFrame, shown: str) -> DataFrame:
+    """``classified`` unchanged, but a job that reads it fails at the first row with a
+    ``reason``; the error gives the reason and the column ``shown``."""
+    error = F.concat(F.lit("rejected: "), "reason", F.lit(": "), F.coalesce(F.col(shown).cast("string"), F.lit("null")))
+    return classified.where(F.when(F.col("reason").isNull(), True).otherwise(F.raise_error(error).cast("boolean")))

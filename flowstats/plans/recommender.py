@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from flowstats.operators import ratings as R
 from flowstats.operators import recommend as C
 from flowstats.session import cut_lineage, run_dir
-from flowstats.sinks.stage_text import read_stage_text, read_weights, write_stage
+from flowstats.sinks.stage_text import read_cells, read_stage_text, read_weights, write_stage
 from flowstats.sources import read_table
 
 
@@ -126,6 +126,21 @@ def read_weight_stage_text(spark: SparkSession, folder: str) -> DataFrame:
     return read_weights(spark, out).where(F.col("reason").isNull()).select("item_a", "item_b", "weight")
 
 
+def reload_stage_matrices(spark: SparkSession, folder: str) -> DataFrame:
+    """Histories, co-occurrence counts and scores written as text and read back, one row
+    per matrix cell, so that a later run can go on from any of these stages."""
+    out = run_dir(spark, "stage_matrices")
+    latest = _latest_table(spark, folder)
+    weights = cut_lineage(spark, C.normalise_rows(C.cooccurrence(C.item_pairs(latest))), "weights")
+    stages = {"histories": C.user_histories(latest), "cooccurrence": weights,
+              "scores": C.scores_from_weights(weights, latest)}
+    for name, stage in stages.items():
+        write_stage(stage, f"{out}/{name}", name, exact_ids=True)
+    cells = [read_cells(spark, f"{out}/{name}", name, strict=True)
+             .select(F.lit(name).alias("matrix"), "row_id", "column_id", "value") for name in stages]
+    return cells[0].union(cells[1]).union(cells[2])
+
+
 def top_unseen_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Ten best-scored unrated items per user."""
     latest = _latest_table(spark, folder)
@@ -215,6 +230,11 @@ COOCCURRENCE_WEIGHTS_SQL = RATING_CHAIN_SQL + "SELECT item_a, item_b, n, row_tot
 
 READ_WEIGHT_STAGE_TEXT_SQL = RATING_CHAIN_SQL + "SELECT item_a, item_b, weight FROM weights"
 
+RELOAD_STAGE_MATRICES_SQL = RATING_CHAIN_SQL + """
+SELECT 'histories' AS matrix, user_id::VARCHAR AS row_id, item_id AS column_id, rating AS value FROM latest
+UNION ALL SELECT 'cooccurrence', item_a, item_b, n::DOUBLE FROM cooc
+UNION ALL SELECT 'scores', user_id::VARCHAR, item_id, score FROM scores"""
+
 PARTIAL_SCORES_SQL = RATING_CHAIN_SQL + """
 SELECT l.user_id, w.item_a, w.item_b, w.weight * l.rating AS partial
 FROM weights w JOIN latest l ON w.item_b = l.item_id"""

@@ -31,6 +31,15 @@ def clickstream_counters(spark: SparkSession, folder: str) -> DataFrame:
     return SC.course_counter_totals(spark, out)
 
 
+def click_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Both access topics as typed requests by log day, each with its number of copies.
+    The job runs twice; the second run finds nothing new."""
+    out = run_dir(spark, "click_archive")
+    for _ in range(2):
+        SC.run_click_archive(spark, stream_table(spark, folder, "access_messages"), out)
+    return SC.archived_clicks(spark, out)
+
+
 def visit_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions of course clicks per client, split by 30 minutes of inactivity."""
     out = run_dir(spark, "visit_sessions")
@@ -255,6 +264,16 @@ SELECT ip, min(ts) AS session_start, max(ts) AS session_end, count(*)::BIGINT AS
        count(DISTINCT course_id)::BIGINT AS courses
 FROM s GROUP BY ip, sid"""
 
+CLICK_ARCHIVE_SQL = """
+, copies AS (
+  SELECT c.*, m.key, m.value FROM clicks c
+  JOIN access_messages m ON c.topic = m.topic AND c."partition" = m."partition" AND c."offset" = m."offset")
+SELECT topic, "partition", "offset", day, ip, ts, url, course_id, status_code, referer, arrived_at, copies FROM (
+  SELECT *, count(*) OVER (PARTITION BY key, value)::BIGINT AS copies,
+         row_number() OVER (PARTITION BY key, value ORDER BY arrived_at, topic, "partition", "offset") AS place
+  FROM copies)
+WHERE place = 1"""
+
 SLIDING_VISITOR_COUNTS_SQL = """
 , w AS (SELECT ip, floor(epoch_us(ts) / 2000000)::BIGINT * 2 AS s FROM course
         UNION ALL

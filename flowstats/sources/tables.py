@@ -7,7 +7,10 @@ part file landing later becomes a new micro-batch.
 
 from __future__ import annotations
 
+from urllib.parse import urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType, BinaryType, DateType, IntegerType, LongType, StringType, StructField,
     StructType, TimestampType,
@@ -85,6 +88,25 @@ def stream_table(spark: SparkSession, folder: str, name: str,
     return stream_folder(spark, pattern, name, max_files_per_trigger)
 
 
+def stream_text_files(spark: SparkSession, root: str, archive: str | None = None) -> DataFrame:
+    """Lines of the ``.txt`` files landing at any depth below ``root``, as ``path``
+    (relative to ``root``) and ``line``.
+
+    A line ends at LF, CR LF or CR. Each file is read once, however old it is when it
+    lands. With ``archive``, a folder outside ``root``, files move there when the next
+    batch begins after the one that read them; those of the last batch stay until then. Names that start with ``_`` or ``.`` mark files still
+    being written and are left alone.
+    """
+    reader = (spark.readStream.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.txt")
+              .option("maxFileAge", "36500d").option("maxBytesPerTrigger", BATCH_BYTES))
+    if archive:
+        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive)
+    top = urlsplit(root).path.rstrip("/") + "/"
+    full = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return reader.text(root).select(F.substring(full, F.instr(full, top) + len(top), F.length(full)).alias("path"),
+                                    F.col("value").alias("line"))
+
+
 def stream_folder(spark: SparkSession, path: str, name: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Read every Parquet file landing in ``path`` as a stream with the layout of ``name``."""

@@ -6,17 +6,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    DateType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
+    BinaryType, DateType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
 )
 
 from flowstats.operators import clickstream as K
 from flowstats.operators.ordered import gap_sessions
+from flowstats.operators.rows import stop_at_reject
 from flowstats.streaming.runner import batches_to, read_batches, run_available, write_batch
 
 COURSE_COUNTS = StructType([StructField("day", DateType()), StructField("course_id", IntegerType()),
                             StructField("click_count", LongType())])
 REFERRER_COUNTS = StructType([StructField("day", DateType()), StructField("host", StringType()),
                               StructField("course_id", IntegerType()), StructField("click_count", LongType())])
+ARCHIVE = StructType([
+    StructField("topic", StringType()), StructField("partition", IntegerType()), StructField("offset", LongType()),
+    StructField("ip", StringType()), StructField("ts", TimestampType()), StructField("url", StringType()),
+    StructField("course_id", IntegerType()), StructField("status_code", IntegerType()),
+    StructField("referer", StringType()), StructField("arrived_at", TimestampType()), StructField("key", BinaryType()),
+    StructField("value", BinaryType()), StructField("copies", LongType()), StructField("day", DateType())])
 CLICKS = StructType([StructField("ip", StringType()), StructField("ts", TimestampType()),
                      StructField("course_id", IntegerType())])
 
@@ -61,6 +68,38 @@ def referrer_counter_totals(spark: SparkSession, out: str) -> DataFrame:
     return counter_totals(spark, f"{out}/referrer_counts", REFERRER_COUNTS, ["day", "host", "course_id"])
 
 
+def run_click_archive(spark: SparkSession, messages: DataFrame, out: str, strict: bool = False) -> None:
+    """Archive every micro-batch's requests by log day, copies counted instead of kept.
+
+    Messages with equal key and value are copies of one request. Each batch lands one
+    row per request with the copy that arrived first, below ``archive/`` in folders by
+    batch and day, and its rejected messages below ``rejects/``; with ``strict`` the
+    first rejected message stops the job. Started again on the same ``out``, the job
+    archives only messages that are new.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if strict:
+            batch = stop_at_reject(K.classify_access_log(batch), "line").select(*batch.columns)
+        else:
+            write_batch(K.access_log_rejects(batch), f"{out}/rejects", batch_id)
+        requests = K.parse_access_log(K.distinct_messages(batch), columns=[*K.CLICK_COLUMNS, "key", "value", "copies"])
+        by_day = requests.withColumn("day", F.to_date("ts")).hint("rebalance", "day")
+        write_batch(by_day, f"{out}/archive", batch_id, ["day"])
+
+    run_available(messages.writeStream.foreachBatch(handle), f"{out}/checkpoint")
+
+
+def archived_clicks(spark: SparkSession, out: str) -> DataFrame:
+    """One row per archived request over all batches. A filter on ``day`` reads only
+    that day's folders."""
+    landed = read_batches(spark, f"{out}/archive", ARCHIVE)
+    first = F.min(F.struct("arrived_at", "topic", "partition", "offset", "ip", "ts", "url", "course_id", "status_code",
+                           "referer")).alias("c")
+    merged = landed.groupBy("day", "key", "value").agg(first, F.sum("copies").alias("copies"))
+    return merged.select("c.topic", "c.partition", "c.offset", "day", "c.ip", "c.ts", "c.url", "c.course_id",
+                         "c.status_code", "c.referer", "c.arrived_at", "copies")
+
+
 def run_click_landing(spark: SparkSession, messages: DataFrame, out: str) -> None:
     """Land the accepted course clicks of every micro-batch (batch-keyed)."""
     def build(batch: DataFrame, batch_id: int) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from flowstats.operators import ordered as O
 from flowstats.operators import words as W
+from flowstats.sources.tables import stream_text_files
 from flowstats.streaming.runner import batches_to, read_batches, run_available, write_batch
 
 WINDOW_WORDS = StructType([StructField("window_end", TimestampType()), StructField("word", StringType()),
@@ -144,6 +145,19 @@ def run_blacklist_filter(spark: SparkSession, lines: DataFrame, blacklist: DataF
     run_available(lines.writeStream.foreachBatch(handle), f"{out}/checkpoint")
 
 
+def run_text_ingest(spark: SparkSession, root: str, out: str) -> None:
+    """Land the lines of the ``.txt`` files below ``root`` and archive the files read in
+    ``<out>/read``. A restart with the same ``out`` reads only files that are new."""
+    lines = stream_text_files(spark, root, f"{out}/read")
+    run_available(lines.writeStream.foreachBatch(
+        lambda batch, batch_id: write_batch(batch, f"{out}/lines", batch_id)), f"{out}/checkpoint")
+
+
+def ingested_lines(spark: SparkSession, out: str) -> DataFrame:
+    schema = StructType([StructField("path", StringType()), StructField("line", StringType())])
+    return read_batches(spark, f"{out}/lines", schema).select("path", "line")
+
+
 def run_word_landing(spark: SparkSession, lines: DataFrame, out: str) -> None:
     """Land every micro-batch's words with their line and position."""
     run_available(lines.writeStream.foreachBatch(batches_to(

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from flowstats.operators import ordered as O
 from flowstats.operators import quotes as Q
 from flowstats.plans import streams
-from flowstats.sinks.stage_text import decimal_text
+from flowstats.sinks.stage_text import decimal_text, read_cells, write_stage
 from flowstats.sources.tables import stream_folder, stream_table
+from flowstats.streaming import clickstream as SC
 from flowstats.streaming import messages as SM
 from flowstats.streaming import quotes as SQ
+from flowstats.streaming import words as SW
 
 
 @pytest.mark.parametrize("partitions", [8, 32])
@@ -95,3 +97,77 @@ def test_small_weights_read_back_equal(spark):
     rows = spark.range(1, 1000).select((1 / (F.col("id") * 1_000_003.7)).alias("w"))
     assert rows.where(decimal_text(F.col("w")).cast("double") != F.col("w")).count() == 0
     assert rows.where(decimal_text(F.col("w")).contains("E")).count() == 0
+
+
+def test_stage_cells_read_back_exactly(spark):
+    # Made-up ids with every character that could break a line.
+    ids = ["", ":", "a:b", "c\td", "e\nf", "g\r", " 007 ", "::", "plain", "k\\t"]
+    values = [0.1, 1e-30, 1e25, -2.5, 3.0, 1 / 3, 4.0, 0.0, 1e18, 7e-22]
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    histories = spark.createDataFrame([(5, list(zip(ids, values)))],
+                                      "user_id long, items array<struct<item_id:string,rating:double>>")
+    pairs = spark.createDataFrame([(a, b, 3) for a in ids for b in ids], "item_a string, item_b string, n long")
+    scores = spark.createDataFrame([(-5, i, v) for i, v in zip(ids, values)], "user_id long, item_id string, score double")
+    expected = {"histories": {("5", i, v) for i, v in zip(ids, values)},
+                "cooccurrence": {(a, b, 3.0) for a in ids for b in ids},
+                "scores": {("-5", i, v) for i, v in zip(ids, values)}}
+    for name, stage in (("histories", histories), ("cooccurrence", pairs), ("scores", scores)):
+        write_stage(stage, f"{out}/{name}", name, exact_ids=True)
+        back = read_cells(spark, f"{out}/{name}", name, strict=True).collect()
+        assert len(back) == len(expected[name])
+        assert {(r["row_id"], r["column_id"], r["value"]) for r in back} == expected[name]
+
+
+def test_stage_lines_that_do_not_fit_are_set_aside_or_stop_the_job(spark):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/lines"
+    lines = ["1\ta:2.0,b:3.0", "1 a:2.0", "x\ta:2.0", "2\ta:2.0,b", "3\ta:two"]      # deliberately corrupted but the first
+    spark.createDataFrame([(x,) for x in lines], "value string").write.text(out)
+    rows = read_cells(spark, out, "histories").collect()
+    assert sorted(r["line"] for r in rows if r["reason"]) == sorted(lines[1:])
+    assert sorted((r["column_id"], r["value"]) for r in rows if not r["reason"]) == [("a", 2.0), ("b", 3.0)]
+    with pytest.raises(Exception, match="rejected"):
+        read_cells(spark, out, "histories", strict=True).collect()
+
+
+def test_archive_counts_copies_across_runs(spark):
+    out, land = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    # Made-up requests.
+    line = b"10.0.0.1\t2025-03-03 10:00:00\tGET /class/7.html HTTP/1.1\t200\t-"
+
+    def archive(*rows, **options):
+        spark.createDataFrame([("t", 0, o, k, v, s) for o, k, v, s in rows],
+                              "topic string, partition int, offset long, key binary, value binary, s long").select(
+            "topic", "partition", "offset", "key", "value", F.timestamp_seconds("s").alias("timestamp")
+        ).coalesce(1).write.mode("append").parquet(land)
+        SC.run_click_archive(spark, stream_folder(spark, land, "access_messages"), out, **options)
+        return sorted((r["offset"], r["copies"]) for r in SC.archived_clicks(spark, out).collect())
+
+    assert archive((1, None, line, 50), (2, None, line, 40), (3, b"", line, 60), (4, None, b"broken", 1)) == [(2, 2), (3, 1)]
+    assert archive((5, None, line, 30)) == [(3, 1), (5, 3)]
+    assert [r["offset"] for r in spark.read.parquet(f"{out}/rejects").collect()] == [4]
+    with pytest.raises(Exception, match="rejected"):
+        archive((6, None, None, 1), strict=True)
+
+
+def test_text_files_are_read_once_and_archived(spark):
+    root, out = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+
+    def land(name: str, data: bytes, age: int = 0):
+        path = os.path.join(root, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as file:
+            file.write(data)
+        os.utime(path, (1_700_000_000 - age, 1_700_000_000 - age))
+
+    land("a/b c+d%41.txt", b"x\r\n\r\n y \rz")
+    land("a/b.TXT", b"no\n")
+    land("a/c.txt1", b"no\n")
+    SW.run_text_ingest(spark, root, out)
+    land("late.txt", b"old\n", age=100 * 86400)
+    SW.run_text_ingest(spark, root, out)
+    land("last.txt", b"new\n")
+    SW.run_text_ingest(spark, root, out)
+    rows = sorted(map(tuple, SW.ingested_lines(spark, out).collect()))
+    assert rows == sorted([("a/b c+d%41.txt", x) for x in ("x", "", " y ", "z")] + [("late.txt", "old"), ("last.txt", "new")])
+    left = sorted(name for _, _, names in os.walk(root) for name in names if not name.startswith("."))
+    assert left == ["b.TXT", "c.txt1", "last.txt"]           # the last batch's files move with the next batch
