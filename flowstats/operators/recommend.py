@@ -46,10 +46,11 @@ def cooccurrence(pairs: DataFrame) -> DataFrame:
 def normalise_rows(cooc: DataFrame) -> DataFrame:
     """Divide each cell by its ``item_a`` row total (diagonal included).
 
-    Each window partition is one matrix row, bounded by the item catalogue.
+    The totals, one row per item, are summed before the shuffle and joined back, so a
+    popular item's row need not sit in one task.
     """
-    total = F.sum("n").over(Window.partitionBy("item_a"))
-    return (cooc.withColumn("row_total", total)
+    totals = cooc.groupBy("item_a").agg(F.sum("n").alias("row_total"))
+    return (cooc.join(totals, "item_a")
             .withColumn("weight", F.col("n") / F.col("row_total")))
 
 

@@ -9,7 +9,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    DateType, DecimalType, DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
+    BinaryType, DateType, DecimalType, DoubleType, IntegerType, LongType, StringType, StructField, StructType,
+    TimestampType,
 )
 
 from flowstats.functions import utc_date
@@ -17,7 +18,8 @@ from flowstats.operators import quotes as Q
 from flowstats.streaming.runner import read_batches, run_available, write_batch
 
 SUMS = StructType([StructField("window_end", TimestampType()), StructField("symbol", StringType()),
-                   StructField("price_sum", DecimalType(38, 10)), StructField("ticks", LongType())])
+                   StructField("price_sum", DecimalType(38, 10)), StructField("ticks", LongType()),
+                   StructField("day", DateType())])
 
 
 def _averages(sums: DataFrame) -> DataFrame:
@@ -33,7 +35,8 @@ def run_average_publisher(spark: SparkSession, messages: DataFrame, out: str, se
     interval the batch touched as a JSON message ``{symbol, timestamp, average}``.
 
     The published topic is ``<out>/averages`` (``key``, ``value`` as on a broker);
-    an interval cut by two micro-batches is published again with the full mean.
+    an interval cut by two micro-batches is published again with the full mean. The sums
+    are landed by day, and a batch reads back only the days it touched.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         classified = Q.classify_ticks(batch).persist()
@@ -44,9 +47,10 @@ def run_average_publisher(spark: SparkSession, messages: DataFrame, out: str, se
             sums = (ticks.groupBy(F.window("timestamp", f"{seconds} seconds").end.alias("window_end"), "symbol")
                     .agg(F.sum(F.col("price").cast("decimal(38,10)")).alias("price_sum"),
                          F.count(F.lit(1)).alias("ticks")))
-            write_batch(sums, f"{out}/sums", batch_id)
-            session = batch.sparkSession
-            landed = read_batches(session, f"{out}/sums", SUMS)
+            write_batch(sums.withColumn("day", utc_date(F.col("window_end"))), f"{out}/sums", batch_id, ["day"])
+            sums = read_batches(batch.sparkSession, f"{out}/sums", SUMS)
+            days = [r["day"] for r in sums.where(F.col("batch_id") == batch_id).select("day").distinct().collect()]
+            landed = sums.where(F.col("day").isin(days))
             touched = landed.where(F.col("batch_id") == batch_id).select("window_end", "symbol").distinct()
             updated = _averages(landed.join(touched, ["window_end", "symbol"], "left_semi"))
             payload = F.to_json(F.struct("symbol", "timestamp", "average"))
@@ -63,7 +67,7 @@ def published_averages(spark: SparkSession, out: str) -> DataFrame:
     (symbol, interval) wins."""
     schema = "symbol string, timestamp double, average double"
     msgs = read_batches(spark, f"{out}/averages",
-                        StructType([StructField("key", StringType()), StructField("value", StringType())]))
+                        StructType([StructField("key", BinaryType()), StructField("value", BinaryType())]))
     parsed = msgs.select("batch_id", F.from_json(F.col("value").cast("string"), schema).alias("m"))
     return (parsed.groupBy("m.symbol", "m.timestamp")
             .agg(F.max_by("m.average", "batch_id").alias("average"))

@@ -45,10 +45,11 @@ def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: list | N
 
 def read_batches(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
     """All rows of a batch-keyed table (``batch_id`` included); empty if none landed."""
+    columns = StructType(schema.fields + [StructField("batch_id", LongType())])
     path = spark._jvm.org.apache.hadoop.fs.Path(table)
     if path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
-        return spark.read.parquet(table)
-    return spark.createDataFrame([], StructType(schema.fields + [StructField("batch_id", LongType())]))
+        return spark.read.schema(columns).parquet(table)
+    return spark.createDataFrame([], columns)
 
 
 def batches_to(table: str, build: Callable[[DataFrame, int], DataFrame],

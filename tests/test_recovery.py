@@ -142,9 +142,10 @@ def test_archive_counts_copies_across_runs(spark):
         SC.run_click_archive(spark, stream_folder(spark, land, "access_messages"), out, **options)
         return sorted((r["offset"], r["copies"]) for r in SC.archived_clicks(spark, out).collect())
 
+    assert archive((0, None, b"", 1)) == []
     assert archive((1, None, line, 50), (2, None, line, 40), (3, b"", line, 60), (4, None, b"broken", 1)) == [(2, 2), (3, 1)]
     assert archive((5, None, line, 30)) == [(3, 1), (5, 3)]
-    assert [r["offset"] for r in spark.read.parquet(f"{out}/rejects").collect()] == [4]
+    assert sorted(r["offset"] for r in spark.read.parquet(f"{out}/rejects").collect()) == [0, 4]
     with pytest.raises(Exception, match="rejected"):
         archive((6, None, None, 1), strict=True)
 
