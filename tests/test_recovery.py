@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from flowstats.operators import ordered as O
 from flowstats.operators import quotes as Q
-from flowstats.plans import streams
+from flowstats.plans import clickstream, recommender, streams
 from flowstats.sinks.stage_text import decimal_text, read_cells, write_stage
 from flowstats.sources.tables import stream_folder, stream_table
 from flowstats.streaming import clickstream as SC
 from flowstats.streaming import messages as SM
 from flowstats.streaming import quotes as SQ
 from flowstats.streaming import words as SW
+from tests.conftest import compare_with_sql
 
 
 @pytest.mark.parametrize("partitions", [8, 32])
@@ -172,3 +173,8 @@ def test_text_files_are_read_once_and_archived(spark):
     assert rows == sorted([("a/b c+d%41.txt", x) for x in ("x", "", " y ", "z")] + [("late.txt", "old"), ("last.txt", "new")])
     left = sorted(name for _, _, names in os.walk(root) for name in names if not name.startswith("."))
     assert left == ["b.TXT", "c.txt1", "last.txt"]           # the last batch's files move with the next batch
+
+
+def test_archive_and_reloaded_stages_agree_with_sql(spark, odd_dir, small_dir):
+    compare_with_sql(spark, odd_dir, streams.click_archive, clickstream.ACCESS_LOG_SQL + streams.CLICK_ARCHIVE_SQL)
+    compare_with_sql(spark, small_dir, recommender.reload_stage_matrices, recommender.RELOAD_STAGE_MATRICES_SQL)
