@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,6 +45,11 @@ def _fingerprints(sums: np.ndarray) -> np.ndarray:
     return np.packbits(sums > 0, axis=1)
 
 
+def without_case(text: Column) -> Column:
+    """Text in lower case in every script. Capitals write the German sharp s as two letters, so it becomes two."""
+    return F.replace(F.lower(text), F.lit("ß"), F.lit("ss"))
+
+
 class ItemIndex:
     """Benchmark items, looked up by shingle, and by fingerprint for each length."""
 
@@ -53,7 +58,7 @@ class ItemIndex:
         self.bags: list[Counter] = []
         self.lengths: list[int] = []
         prints, shingles = [], []
-        for block in blocks(texts, fold_case=True):
+        for block in blocks(texts):
             word_hashes, first = block.word_hashes()
             hashes, document, _ = windows(word_hashes, first, SHINGLE_WORDS)
             for i in np.unique(document).tolist():
@@ -125,11 +130,12 @@ class ItemIndex:
                 found[i] = (similarity, start)
 
 
-def _search_batches(batches: Iterator[pa.RecordBatch], index: ItemIndex, text: int,
+def _search_batches(batches: Iterator[pa.RecordBatch], index: ItemIndex,
                     match_type: pa.DataType) -> Iterator[pa.RecordBatch]:
+    """The batches with the matches of their last column, the text to search, in its place."""
     for batch in batches:
         matches: list[list] = [[] for _ in range(batch.num_rows)]
-        for block in blocks(batch.column(text), fold_case=True) if index.names else ():
+        for block in blocks(batch.column(batch.num_columns - 1)) if index.names else ():
             word_hashes, first = block.word_hashes()
             hashes, document, _ = windows(word_hashes, first, SHINGLE_WORDS)
             hits = index.shared(hashes)
@@ -140,8 +146,8 @@ def _search_batches(batches: Iterator[pa.RecordBatch], index: ItemIndex, text: i
                 found = index.search(hashes[low:high], own, int(first[d + 1] - first[d]))
                 matches[block.first + d] = [
                     {"item": index.names[i], "similarity": s, "first_word": at} for i, (s, at) in sorted(found.items())]
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(matches, match_type)],
-                                         [*batch.schema.names, "benchmark_matches"])
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(matches, match_type)],
+                                         [*batch.schema.names[:-1], "benchmark_matches"])
 
 
 def find_benchmark_items(docs: DataFrame, items: DataFrame, text_col: str = "text", item_id_col: str = "item_id",
@@ -149,8 +155,7 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, text_col: str = "tex
     """``docs`` with a column ``benchmark_matches``: the items found in each text.
 
     Each match has the item's id, the similarity of the best window and the window's
-    first word. Words are separated by white space and compared without ASCII case;
-    an item of fewer than
+    first word. Words are separated by white space and compared without case; an item of fewer than
     five words only matches a text of the same words. Items without a word,
     and null or empty texts, match nothing. Equal items all match. A column already
     named ``benchmark_matches`` is replaced.
@@ -160,18 +165,19 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, text_col: str = "tex
     """
     ship_package(docs.sparkSession)
     docs = docs.drop("benchmark_matches")
-    wanted = items.select(F.col(item_id_col).alias("item"), F.col(item_text_col).alias("text")).where("text is not null")
+    wanted = items.select(F.col(item_id_col).alias("item"), F.col(item_text_col).alias("text")).where(
+        "text is not null").withColumn("text", without_case(F.col("text")))
     parts = max(1, -(-wanted.count() // items_at_once))
     item_type = wanted.schema["item"].dataType
     match = T.ArrayType(T.StructType([T.StructField("item", item_type), T.StructField("similarity", T.DoubleType()),
                                       T.StructField("first_word", T.LongType())]))
-    position, empty = docs.columns.index(text_col), F.array().cast(match)
-    result = docs.withColumn("_found", empty)
+    result = docs.withColumn("_found", F.array().cast(match))
     for part in range(parts):
         block = wanted.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).toArrow()
         index = ItemIndex(block["item"].to_pylist(), block["text"].combine_chunks())
         arrow = pa.list_(pa.struct([("item", block["item"].type), ("similarity", pa.float64()), ("first_word", pa.int64())]))
-        result = result.mapInArrow(lambda batches, i=index, t=arrow: _search_batches(batches, i, position, t),
-                                   T.StructType([*result.schema.fields, T.StructField("benchmark_matches", match)])).withColumn(
+        result = result.withColumn("_text", without_case(F.col(text_col))).mapInArrow(
+            lambda batches, i=index, t=arrow: _search_batches(batches, i, t),
+            T.StructType([*result.schema.fields, T.StructField("benchmark_matches", match)])).withColumn(
             "_found", F.concat("_found", "benchmark_matches")).drop("benchmark_matches")
     return result.withColumnRenamed("_found", "benchmark_matches")

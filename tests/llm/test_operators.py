@@ -113,6 +113,16 @@ def test_benchmark_items_are_found(spark, corpus):
     assert {k: v for k, v in got.items() if v} == {n: [0], n + 1: [1], n + 2: [1]} and len(got) == len(docs)
 
 
+def test_benchmark_items_are_found_in_capitals_of_any_script(spark):
+    items = ["à l'été où naît le café très éloigné près des forêts brûlées là-bas élevées",
+             "größere Straßen führen über schöne Flüsse während müßige Gäste Äpfel schälen",
+             "Каждый охотник желает знать где сидит фазан под старым дубом"]
+    docs = [f"first {items[0].upper()} last", items[1].upper(), items[2].upper(), items[1]]
+    found = find_benchmark_items(_frame(spark, docs), _frame(spark, [*items[:2], items[2].upper()], "item_id long, text string"))
+    got = {r["doc_id"]: [(m["item"], m["similarity"], m["first_word"]) for m in r["benchmark_matches"]] for r in found.collect()}
+    assert got == {0: [(0, 1.0, 1)], 1: [(1, 1.0, 0)], 2: [(2, 1.0, 0)], 3: [(1, 1.0, 0)]}
+
+
 def test_quality_measures_match_plain_counts(corpus):
     texts = [*corpus, "a b c d e\n\na b c d e\n x\n x\n", "# $ %\n<tag>"]
     measured = [quality.measure(b) for b in blocks(pa.array(texts))]
