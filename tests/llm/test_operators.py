@@ -85,6 +85,13 @@ def test_near_duplicates_match_all_pairs(spark, corpus):
     assert minhash.near_duplicates(_frame(spark, [])).count() == 0
 
 
+def test_texts_of_exactly_the_least_similarity_are_close(spark):
+    # 4 n shingles in common and 5 n in all are two texts of 9 n together.
+    sizes = spark.range(1, 2000).select((F.col("id") * 9).alias("size"), (F.col("id") * 4).alias("common"))
+    assert sizes.where(~minhash.close(F.col("size"), F.col("common"))).count() == 0
+    assert sizes.where(minhash.close(F.col("size"), F.col("common") - 1)).count() == 0
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = random.Random(8)
     errors = []
