@@ -158,13 +158,13 @@ def reliabilities(counts: dict[int, int], rounds: int = 200) -> dict[int, float]
     return dict(zip(keys.tolist(), truth.tolist(), strict=True))
 
 
-def fit_classifier(rows: np.ndarray, truth: np.ndarray, rounds: int = 30) -> np.ndarray:
-    """Weights of a logistic regression on uncertain labels, by Newton's method."""
+def fit_classifier(rows: np.ndarray, truth: np.ndarray, counts: np.ndarray, rounds: int = 30) -> np.ndarray:
+    """Weights of a logistic regression on uncertain labels, by Newton's method; row i stands for ``counts[i]`` equal ones."""
     weights = np.zeros(rows.shape[1])
     for _ in range(rounds):
         guess = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
-        slope = rows.T @ (truth - guess) - 0.1 * weights
-        curve = (rows * (guess * (1 - guess))[:, None]).T @ rows + 0.1 * np.eye(len(weights))
+        slope = rows.T @ (counts * (truth - guess)) - 0.1 * weights
+        curve = (rows * (counts * guess * (1 - guess))[:, None]).T @ rows + 0.1 * np.eye(len(weights))
         weights += np.linalg.solve(curve, slope)
     return weights
 
@@ -182,17 +182,21 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     kind = plain.schema["id"].dataType.simpleString()
     found = cut_lineage(spark, plain.mapInArrow(
         _find_batches, f"id {kind}, fixed {_FOUND}, candidates {_CANDIDATES}"), "personal")
-    every = found.select(F.explode("candidates").alias("c")).select("c.votes", "c.features")
+    every = found.select("id", F.explode("candidates").alias("c")).select("id", "c.start", "c.end", "c.votes", "c.features")
     counts = {r["votes"]: r["count"] for r in every.groupBy("votes").count().collect()}      # at most 3^4 rows
     secrets: Column = F.array().cast(_FOUND)
     if counts:
         share = min(1.0, SAMPLED_CANDIDATES / sum(counts.values()))
-        chosen = every.where(F.pmod(F.xxhash64("features"), F.lit(1 << 30)) < share * (1 << 30)).toArrow()
+        # Drawn by place, so that common features keep their part; equal ones come as one row with their number.
+        chosen = every.where(F.pmod(F.xxhash64("id", "start", "end"), F.lit(1 << 30)) < share * (1 << 30)).groupBy(
+            "votes", "features").count().toArrow()
         if chosen.num_rows:
             truth = reliabilities(counts)
             rows = np.array(chosen["features"].to_pylist())
-            order = np.lexsort(rows.T)
-            weights = fit_classifier(rows[order], np.array([truth[v] for v in chosen["votes"].to_pylist()])[order])
+            votes = chosen["votes"].to_numpy()
+            order = np.lexsort([votes, *rows.T])
+            weights = fit_classifier(rows[order], np.array([truth[v] for v in votes.tolist()])[order],
+                                     chosen["count"].to_numpy()[order])
             known = F.array(*[F.lit(float(w)) for w in weights])
 
             def score(c: Column) -> Column:

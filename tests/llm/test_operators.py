@@ -174,6 +174,21 @@ def test_secrets_are_learned_from_votes(spark, corpus):
     assert rows[60]["spans"] == rows[61]["spans"] == []
 
 
+def test_common_numbers_keep_their_part_in_the_training_sample(spark, monkeypatch):
+    rng = random.Random(4)
+    # Made-up credentials, and numbers that all look the same to the classifier.
+    texts = [f"password={rng.getrandbits(72):018x} {_text(rng, 1 + i % 7)} 20240229 {_text(rng, 5)}" for i in range(600)]
+    fitted = []
+    fit = personal.fit_classifier
+    monkeypatch.setattr(personal, "SAMPLED_CANDIDATES", 300)
+    monkeypatch.setattr(personal, "fit_classifier", lambda rows, *rest: fitted.append((rows, *rest)) or fit(rows, *rest))
+    rows = personal.find_personal_data(_frame(spark, texts)).collect()
+    features, _, counts = fitted[0]
+    numbers = features[:, 2] == 1                           # nothing but digits
+    assert len(np.unique(features[numbers], axis=0)) == 1 and 100 < counts[numbers].sum() < 200 and 200 < counts.sum() < 400
+    assert all([(s["start"], s["end"]) for s in r["spans"]] == [(9, 27)] for r in rows)
+
+
 def test_repeated_lines_stay_once(spark):
     texts = ["a\nb\nc\nd", "x\na\nb\nc\nd\ny", "a\nb", None, "", "\n\n\n\n", "p\np\np\np\np", "a\nb\nc\nd"]
     docs = _frame(spark, texts).withColumn("n_lines", F.lit("mine"))
