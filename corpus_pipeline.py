@@ -34,9 +34,16 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the least id of each class of near copies."""
-    firsts = near_duplicates(docs).where("id = class").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(firsts, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one row of each class of near copies: the one with the least id.
+
+    Ids can be missing or repeated, so rows are told apart by a key that is written down
+    with them. A row without an id stays only if no other of its class has one.
+    """
+    keyed = cut_lineage(spark, docs.withColumn("_row", F.monotonically_increasing_id()), "corpus")
+    classes = near_duplicates(keyed, "_row").select(F.col("id").alias("_row"), "class")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    firsts = classes.join(keyed.select("_row", "doc_id"), "_row").groupBy("class").agg(F.min_by("_row", order).alias("_row"))
+    return keyed.join(firsts, "_row", "left_semi").select(*docs.columns)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

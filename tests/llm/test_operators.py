@@ -14,6 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import without_near_duplicates
 from flowstats.llm import minhash, packing, personal, preferences, quality, suffixes, token_counts
 from flowstats.llm.blocks import blocks
 from flowstats.llm.components import connected
@@ -85,6 +86,14 @@ def test_near_duplicates_match_all_pairs(spark, corpus):
     assert minhash.near_duplicates(_frame(spark, [])).count() == 0
 
 
+def test_one_row_of_each_class_stays_whatever_its_id(spark):
+    rng = random.Random(6)
+    a, b, c, d, e = (_text(rng, 40) for _ in range(5))
+    rows = [(None, a), (None, b), (7, c), (7, c), (7, d), (9, e), (None, e), (8, e + " more"), (None, a)]
+    kept = without_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert Counter(map(tuple, kept.collect())) == Counter([(None, a), (None, b), (7, c), (7, d), (8, e + " more")])
+
+
 def test_texts_of_exactly_the_least_similarity_are_close(spark):
     # 4 n shingles in common and 5 n in all are two texts of 9 n together.
     sizes = spark.range(1, 2000).select((F.col("id") * 9).alias("size"), (F.col("id") * 4).alias("common"))
