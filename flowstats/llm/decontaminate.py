@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowstats.llm.blocks import blocks, windows
-from flowstats.session import ship_package
+from flowstats.session import cut_lineage, ship_package
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -160,10 +161,12 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, text_col: str = "tex
     and null or empty texts, match nothing. Equal items all match. A column already
     named ``benchmark_matches`` is replaced.
 
-    Items go to the tasks in blocks of about ``items_at_once``, so their number is
-    not limited by a task's memory; documents are read once for each block.
+    Items go to the tasks in blocks of about ``items_at_once``, one after another, so their
+    number is not limited by the memory of a task or the driver. With several blocks, the
+    documents and each block's matches are written to the shared folder.
     """
-    ship_package(docs.sparkSession)
+    spark = docs.sparkSession
+    ship_package(spark)
     docs = docs.drop("benchmark_matches")
     wanted = items.select(F.col(item_id_col).alias("item"), F.col(item_text_col).alias("text")).where(
         "text is not null").withColumn("text", without_case(F.col("text")))
@@ -171,13 +174,23 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, text_col: str = "tex
     item_type = wanted.schema["item"].dataType
     match = T.ArrayType(T.StructType([T.StructField("item", item_type), T.StructField("similarity", T.DoubleType()),
                                       T.StructField("first_word", T.LongType())]))
-    result = docs.withColumn("_found", F.array().cast(match))
-    for part in range(parts):
+
+    def searched(rows: DataFrame, part: int) -> DataFrame:
+        """``rows`` with the matches of one block of items."""
         block = wanted.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).toArrow()
         index = ItemIndex(block["item"].to_pylist(), block["text"].combine_chunks())
         arrow = pa.list_(pa.struct([("item", block["item"].type), ("similarity", pa.float64()), ("first_word", pa.int64())]))
-        result = result.withColumn("_text", without_case(F.col(text_col))).mapInArrow(
-            lambda batches, i=index, t=arrow: _search_batches(batches, i, t),
-            T.StructType([*result.schema.fields, T.StructField("benchmark_matches", match)])).withColumn(
-            "_found", F.concat("_found", "benchmark_matches")).drop("benchmark_matches")
-    return result.withColumnRenamed("_found", "benchmark_matches")
+        return rows.withColumn("_text", without_case(F.col(text_col))).mapInArrow(
+            lambda batches: _search_batches(batches, index, arrow),
+            T.StructType([*rows.schema.fields, T.StructField("benchmark_matches", match)]))
+
+    if parts == 1:
+        return searched(docs, 0)
+    keyed = cut_lineage(spark, docs.withColumn("_row", F.monotonically_increasing_id()), "benchmark")
+    texts = keyed.select("_row", text_col)
+    found = [cut_lineage(spark, searched(texts, part).where(F.size("benchmark_matches") > 0).select(
+        "_row", "benchmark_matches"), "benchmark") for part in range(parts)]
+    matches = reduce(DataFrame.union, found).groupBy("_row").agg(
+        F.sort_array(F.flatten(F.collect_list("benchmark_matches"))).alias("benchmark_matches"))
+    return keyed.join(matches, "_row", "left").select(
+        *docs.columns, F.coalesce("benchmark_matches", F.array().cast(match)).alias("benchmark_matches"))

@@ -3,10 +3,12 @@ with nulls, empty and repeated rows."""
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import os
 import random
 import re
+import weakref
 from collections import Counter
 
 import numpy as np
@@ -15,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import without_near_duplicates
-from flowstats.llm import minhash, packing, personal, preferences, quality, suffixes, token_counts
+from flowstats.llm import decontaminate, minhash, packing, personal, preferences, quality, suffixes, token_counts
 from flowstats.llm.blocks import blocks
 from flowstats.llm.components import connected
 from flowstats.llm.decontaminate import find_benchmark_items
@@ -129,6 +131,26 @@ def test_benchmark_items_are_found(spark, corpus):
     assert {k: v for k, v in got.items() if v} == {n: [0], n + 1: [1], n + 2: [1]} and len(got) == len(docs)
 
 
+def test_blocks_of_benchmark_items_are_searched_one_after_another(spark, monkeypatch):
+    rng = random.Random(10)
+    items = [_text(rng, 12) for _ in range(6)]
+    docs = [(None, " ".join(items)), (1, items[3]), (1, items[3]), (2, None)]
+    alive, most = weakref.WeakSet(), []
+
+    class Watched(decontaminate.ItemIndex):
+        def __init__(self, *given):
+            super().__init__(*given)
+            gc.collect()
+            alive.add(self)
+            most.append(len(alive))
+
+    monkeypatch.setattr(decontaminate, "ItemIndex", Watched)
+    found = find_benchmark_items(spark.createDataFrame(docs, "doc_id long, text string"),
+                                 _frame(spark, items, "item_id long, text string"), items_at_once=1)
+    got = sorted([m["item"] for m in r["benchmark_matches"]] for r in found.collect())
+    assert got == [[], [0, 1, 2, 3, 4, 5], [3], [3]] and len(most) == 6 and max(most) <= 2
+
+
 def test_benchmark_items_are_found_in_capitals_of_any_script(spark):
     items = ["à l'été où naît le café très éloigné près des forêts brûlées là-bas élevées",
              "größere Straßen führen über schöne Flüsse während müßige Gäste Äpfel schälen",
