@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +11,12 @@ from pyspark.sql import functions as F
 from flowstats.llm.decontaminate import find_benchmark_items
 from flowstats.llm.language import identify_language, train_tagger
 from flowstats.llm.lines import remove_repeated_lines
+from flowstats.llm.manifest import prove_rows, row_digest
 from flowstats.llm.minhash import near_duplicates
 from flowstats.llm.packing import pack_documents
 from flowstats.llm.personal import KINDS, find_personal_data, written
+from flowstats.llm.pieces import encode_pieces
+from flowstats.llm.prefix_trie import shared_prefixes
 from flowstats.llm.quality import judge_documents
 from flowstats.llm.suffixes import remove_repeated_strings
 from flowstats.llm.token_counts import count_section_tokens
@@ -95,3 +99,33 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
               for k, name in enumerate(KINDS[:4])]
     return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(written(F.col("fixed")).cast("binary"), 256).alias("base_sha256"),
                         written(F.col("spans")).alias("spans"))
+
+
+def dataset_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in a hash tree by source, and whether it still leads to the root
+    after a fifth of all texts were put in lower case."""
+    docs = table(spark, folder, "documents")
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    changed = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    proved = prove_rows(docs.select(F.col("doc_id").alias("id"), F.col("source").alias("part"), row_digest(*fields, F.col("text")).alias("leaf"),
+                                    F.when(changed, row_digest(*fields, lower)).alias("claim")))
+    return proved.select(F.col("id").alias("doc_id"), "leaf", "subroot", "root", F.col("proof").alias("proof_sha256"),
+                         F.col("folded").alias("folded_root"), (F.col("folded") == F.col("root")).alias("verified"))
+
+
+def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """The trie of all prefixes of conversations whose first turns come from the first of their group of five."""
+    found = shared_prefixes(table(spark, folder, "conversations"), lambda c: c - c % 5,
+                            lambda c: F.crc32(c.cast("string")) % 9, longest_head=8)
+    return found.select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves",
+                        F.col("saved_bytes").alias("saved_tokens"), F.col("ends").alias("ends_sha256"))
+
+
+def encoded_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's piece ids and of the text that they decode to."""
+    found = encode_pieces(table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
+    joined = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return found.select(F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(joined.cast("binary"), 256).alias("ids_sha256"),
+                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
