@@ -3,16 +3,17 @@
 A text is normalised by the longest prefixes found in the model's character map. Each
 normalised character remembers the byte of the text that it comes from, so the pieces
 merged from it, byte pieces included, cover known bytes. No piece runs from a word into
-the white space after it, so words are merged one by one, and each distinct word once.
+the white space after it, so words are merged one by one, and each distinct word once;
+the model's library does the merging.
 """
 
 from __future__ import annotations
 
 import codecs
-import heapq
 import re
 import struct
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from flowstats.session import ship_package
 MARK = "▁"                            # stands for a space in pieces
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 _CHUNK = 1 << 20                           # characters merged, or rows' text returned, at a time
-_CACHED = 1 << 25                          # characters of distinct words kept
+_CACHED = 1 << 26                          # characters of distinct words kept, and 50 for each word
 
 
 def _single(error: UnicodeError) -> tuple[str, int]:
@@ -60,6 +61,12 @@ def wire_fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
             at += size
 
 
+def wire_message(field: int, values: dict[int, int | bytes]) -> bytes:
+    """A short message as field of another one; what it sets goes before what stands there."""
+    body = b"".join(bytes([k << 3, v]) if isinstance(v, int) else bytes([k << 3 | 2, len(v)]) + v for k, v in values.items())
+    return bytes([field << 3 | 2, len(body)]) + body
+
+
 def read_character_map(compiled: bytes) -> dict[str, str]:
     """The replacements in a compiled character map: a double-array trie over UTF-8
     bytes, whose values are places in a list of zero-ended strings."""
@@ -136,26 +143,28 @@ class PieceModel:
 
     def __init__(self, path: str):
         with open(path, "rb") as file:
-            fields = list(wire_fields(file.read()))
+            model = file.read()
+        fields = list(wire_fields(model))
         pieces = [dict(wire_fields(v)) for f, v in fields if f == 1]
         trainer, rules = ({k: v for f, m in fields if f == part for k, v in wire_fields(m)} for part in (2, 3))
         self.kinds = [p.get(3, NORMAL) for p in pieces]
-        if trainer.get(3) != 2 or trainer.get(24) or not rules.get(5, 1) or {*self.kinds} - {NORMAL, UNKNOWN, CONTROL, BYTE}:
-            raise ValueError(f"{path}: only BPE models without user-defined pieces, with marked spaces before words, are read")
+        if trainer.get(3) != 2 or trainer.get(24) or not rules.get(5, 1) or {*self.kinds} != {NORMAL, UNKNOWN, CONTROL, BYTE}:
+            raise ValueError(f"{path}: only BPE models with byte pieces, without user-defined ones, with marked spaces before words, are read")
         names = [p[1].decode() for p in pieces]
-        self.scores = {n: -struct.unpack("<f", p[2])[0] if 2 in p else 0.0
-                       for n, p, k in zip(names, pieces, self.kinds, strict=True) if k == NORMAL}
-        self.ids = {n: i for i, (n, k) in enumerate(zip(names, self.kinds, strict=True)) if k == NORMAL}
-        self.byte_ids = {int(n[1:-1], 16): i for i, n in enumerate(names) if self.kinds[i] == BYTE}
         self.unknown = self.kinds.index(UNKNOWN)
         self.normalise = Normaliser(read_character_map(rules.get(2, b"")), bool(rules.get(3, 1)), bool(rules.get(4, 1)))
+        # Words come normalised, so the merger's own rules are replaced: no map, no prefix, spaces as they are.
+        import sentencepiece
+        self._merger = sentencepiece.SentencePieceProcessor(model_proto=model + wire_message(3, {2: b"", 3: 0, 4: 0}))
         self._controls = {i for i, k in enumerate(self.kinds) if k == CONTROL}
         surface = trainer.get(44, " ⁇ ".encode())
         self._bytes = [surface if k == UNKNOWN else n.replace(MARK, " ").encode() for n, k in
                        zip(names, self.kinds, strict=True)]
-        for value, i in self.byte_ids.items():
-            self._bytes[i] = bytes([value])
-        crossing = any(re.search(f"[^{MARK}]{MARK}", n) for n in self.ids)
+        self._widths, self._continues = np.array(list(map(len, names)), np.int32), np.zeros(len(names), bool)
+        for i in np.flatnonzero(np.array(self.kinds) == BYTE).tolist():
+            value = int(names[i][1:-1], 16)
+            self._bytes[i], self._widths[i], self._continues[i] = bytes([value]), 1, value & 0xC0 == 0x80
+        crossing = any(re.search(f"[^{MARK}]{MARK}", n) for n in names)
         self._words = re.compile("(?s).+" if crossing else f"{MARK}*[^{MARK}]+|{MARK}+")
         self._border = re.compile(r"(?!)" if crossing else f"(?<=[^{MARK}]){MARK}")
         self._clear()
@@ -166,52 +175,18 @@ class PieceModel:
         self._begin = np.zeros(1 << 12, np.int64)           # of each entry in _flat and _width
         self._flat, self._width = np.zeros(1 << 14, np.int32), np.zeros(1 << 14, np.int32)
 
-    def _merged(self, word: str) -> list[str]:
-        """Join the pair of neighbours with the best score, the leftmost in a tie, until none is a piece."""
-        parts: list[str | None] = list(word)
-        size = len(parts)
-        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
-        score = self.scores.get
-        pairs = [(s, i, p) for i in range(size - 1) if (s := score(p := word[i:i + 2])) is not None]
-        heapq.heapify(pairs)
-        while pairs:
-            _, left, joined = heapq.heappop(pairs)
-            right = after[left]
-            if parts[left] is None or right == size or parts[left] + parts[right] != joined:
-                continue
-            parts[left], parts[right] = joined, None
-            after[left] = after[right]
-            if after[left] < size:
-                before[after[left]] = left
-            for a, b in ((before[left], left), (left, after[left])):
-                if a >= 0 and b < size and (s := score(both := parts[a] + parts[b])) is not None:
-                    heapq.heappush(pairs, (s, a, both))
-        return [p for p in parts if p is not None]
-
-    def _learn(self, words: set[str]) -> None:
-        ids, widths, ends = [], [], []
-        for word in words:
-            start = len(ids)
-            for piece in self._merged(word):
-                if piece in self.ids:
-                    ids.append(self.ids[piece])
-                    widths.append(len(piece))
-                elif self.byte_ids:                         # the last byte covers the character
-                    raw = piece.encode()
-                    ids += [self.byte_ids[b] for b in raw]
-                    widths += [0] * (len(raw) - 1) + [1]
-                elif len(ids) > start and ids[-1] == self.unknown:
-                    widths[-1] += 1
-                else:
-                    ids.append(self.unknown)
-                    widths.append(1)
-            ends.append(len(ids))
-            self._entry[word] = len(self._entry)
-            self._held += len(word) + 50
-        self._flat = _extended(self._flat, self._used, ids)
-        self._width = _extended(self._width, self._used, widths)
-        self._begin = _extended(self._begin, len(self._entry) - len(ends) + 1, np.array(ends, np.int64) + self._used)
-        self._used += len(ids)
+    def _learn(self, words: list[str]) -> None:
+        """Merge the letters of new, normalised words to pieces, and keep each word's ids."""
+        encoded = self._merger.encode(words, num_threads=1)
+        ends = self._used + np.cumsum(np.fromiter(map(len, encoded), np.int64, len(words)))
+        ids = np.fromiter(chain.from_iterable(encoded), np.int32, int(ends[-1]) - self._used)
+        widths = self._widths[ids]
+        widths[:-1][self._continues[ids[1:]]] = 0           # the last byte covers the character
+        self._begin = _extended(self._begin, len(self._entry) + 1, ends)
+        self._flat, self._width = _extended(self._flat, self._used, ids), _extended(self._width, self._used, widths)
+        self._entry.update(zip(words, range(len(self._entry), len(self._entry) + len(words)), strict=True))
+        self._used = int(ends[-1])
+        self._held += sum(map(len, words)) + 50 * len(words)
 
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The ids of ``text``, and one more number of bounds: piece i covers the UTF-8
@@ -222,13 +197,12 @@ class PieceModel:
             border = self._border.search(text, at + _CHUNK)
             end = border.start() if border else len(text)
             words = self._words.findall(text, at, end)
-            entries = list(map(self._entry.get, words))
-            if None in entries:
+            if new := set(words).difference(self._entry):
                 if self._held > _CACHED:
                     self._clear()
-                self._learn(set(words).difference(self._entry))
-                entries = list(map(self._entry.get, words))
-            entry = np.array(entries)
+                    new = set(words)
+                self._learn(list(new))
+            entry = np.fromiter(map(self._entry.__getitem__, words), np.int64, len(words))
             index = ragged(self._begin[entry], self._begin[entry + 1] - self._begin[entry])
             ids.append(self._flat[index])
             widths.append(self._width[index])
@@ -245,7 +219,7 @@ class PieceModel:
         return text.removeprefix(" ") if spaced else text
 
 
-def _extended(values: np.ndarray, used: int, more: list[int] | np.ndarray) -> np.ndarray:
+def _extended(values: np.ndarray, used: int, more: np.ndarray) -> np.ndarray:
     """``values`` with ``more`` after the first ``used``, in a longer array where they don't fit."""
     if used + len(more) > len(values):
         values = np.concatenate([values, np.zeros(len(values) + len(more), values.dtype)])
