@@ -23,9 +23,8 @@ from flowstats.session import ship_package
 WINDOW = 64                  # bytes read from a zero state
 UNITS = 8                    # state size in each direction
 PAD = 0                      # fills the last window of a text
-# Training reads at most about this many excerpts of each language, whatever the corpus size.
-EXCERPTS_PER_LANGUAGE = 1500
-EXCERPT_CHARS = 400
+EXCERPTS_PER_LANGUAGE = 1500 # texts that training reads, whatever the corpus size
+EXCERPT_CHARS = 400          # characters it reads of each
 EPOCHS = 4
 LEAST_STEPS = 300            # a small sample is read more often
 BATCH = 256
@@ -178,23 +177,25 @@ def document_probabilities(tagger: ByteTagger, block: Block, at_once: int = 1024
     return out / np.maximum(out.sum(axis=1, keepdims=True), 1e-9)
 
 
-def train_tagger(labelled: DataFrame, text_col: str = "text", label_col: str = "lang") -> ByteTagger | None:
+def train_tagger(labelled: DataFrame, text_col: str = "text", label_col: str = "lang",
+                 excerpts: int = EXCERPTS_PER_LANGUAGE, chars: int = EXCERPT_CHARS) -> ByteTagger | None:
     """Fit the network on excerpts of rows with a text and a label; None without any.
 
-    About ``EXCERPTS_PER_LANGUAGE`` rows of each label are chosen by a hash of their
-    text, and of each a piece of ``EXCERPT_CHARS`` characters at a hashed place.
+    Training reads a bounded sample: about ``excerpts`` different texts of each label,
+    chosen by a hash, and of each a piece of ``chars`` characters at a hashed place. However
+    many copies a text has, it is read once.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).alias("label")).where(
         F.col("label").isNotNull() & has_letter(F.col("text")))
     counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     if not counts:
         return None
-    share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, EXCERPTS_PER_LANGUAGE / n))])
+    share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, excerpts / n))])
     chance = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    place = F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.length("text") - EXCERPT_CHARS, F.lit(1))) + 1
+    place = F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.length("text") - chars, F.lit(1))) + 1
     sample = (rows.where(chance < F.element_at(share, F.col("label")))
-              .select("label", F.substring("text", place.cast("int"), F.lit(EXCERPT_CHARS)).alias("text"))
-              .toArrow().sort_by([("label", "ascending"), ("text", "ascending")]))
+              .select("label", F.substring("text", place.cast("int"), F.lit(chars)).alias("text"))
+              .distinct().toArrow().sort_by([("label", "ascending"), ("text", "ascending")]))
     languages = sorted(counts)
     known = {name: i for i, name in enumerate(languages)}
     labels = np.array([known[x] for x in sample["label"].to_pylist()])

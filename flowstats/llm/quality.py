@@ -107,12 +107,29 @@ def rule_failures() -> dict[str, Column]:
     }
 
 
+def rule_priors(hosts: DataFrame) -> DataFrame:
+    """``(rule, mean, weight)`` from ``hosts(host, n, rule, failed)``: what to expect of any host.
+
+    The mean is the corpus failure rate. The weight, in documents, comes from how much host
+    rates differ beyond chance: little difference gives a heavy prior.
+    """
+    rate = F.col("failed") / F.col("n")
+    squares = F.sum(F.col("n") * rate * rate)
+    # Chance alone adds hosts * (chance - between) to the squares' excess over the mean's.
+    between = F.try_divide(F.col("squares") - F.col("documents") * F.col("mean") * F.col("mean") - F.col("hosts") * F.col("chance"),
+                           F.col("documents") - F.col("hosts"))
+    return (hosts.groupBy("rule")
+            .agg(F.sum("n").alias("documents"), F.count(F.lit(1)).alias("hosts"), (F.sum("failed") / F.sum("n")).alias("mean"), squares.alias("squares"))
+            .withColumn("chance", F.col("mean") * (1 - F.col("mean")))
+            .withColumn("between", between)
+            .select("rule", "mean", F.when(F.col("between") > 0, F.least(F.greatest(
+                F.col("chance") / F.col("between") - 1, F.lit(1.0)), F.lit(1000.0))).otherwise(1000.0).alias("weight")))
+
+
 def rejected_hosts(measures: DataFrame, max_rate: float = MAX_HOST_RATE) -> DataFrame:
     """Hosts whose shrunk failure rate of some rule is at least ``max_rate``.
 
-    For each rule the prior's mean is the corpus failure rate, and its weight (in
-    documents) comes from how much host rates differ beyond chance: little
-    difference gives a heavy prior. Documents without a host judge no host.
+    Documents without a host judge no host.
     """
     rules = rule_failures()
     hosts = (measures.where(F.col("host").isNotNull()).groupBy("host")
@@ -120,20 +137,9 @@ def rejected_hosts(measures: DataFrame, max_rate: float = MAX_HOST_RATE) -> Data
     hosts = hosts.select("host", "n", F.explode(F.array(*[
         F.struct(F.lit(r).alias("rule"), F.col(r).alias("failed")) for r in rules])).alias("r")).select(
         "host", "n", "r.rule", "r.failed")
-    rate = F.col("failed") / F.col("n")
-    corpus = (hosts.groupBy("rule")
-              .agg(F.sum("n").alias("documents"), F.count(F.lit(1)).alias("hosts"),
-                   (F.sum("failed") / F.sum("n")).alias("mean"),
-                   F.sum(F.col("n") * rate * rate).alias("squares"))
-              .withColumn("chance", F.col("mean") * (1 - F.col("mean")))
-              .withColumn("between", F.col("squares") / F.col("documents") - F.col("mean") * F.col("mean")
-                          - F.col("hosts") * F.col("chance") / F.col("documents"))
-              .select("rule", "mean", F.when(
-                  F.col("between") > 0, F.least(F.greatest(F.col("chance") / F.col("between") - 1, F.lit(1.0)),
-                                                F.lit(1000.0))).otherwise(1000.0).alias("weight")))
     # One row per rule: the number of rules bounds this broadcast.
     shrunk = (F.col("failed") + F.col("mean") * F.col("weight")) / (F.col("n") + F.col("weight"))
-    return (hosts.join(F.broadcast(corpus), "rule").where(shrunk >= max_rate)
+    return (hosts.join(F.broadcast(rule_priors(hosts)), "rule").where(shrunk >= max_rate)
             .groupBy("host").agg(F.sort_array(F.collect_set("rule")).alias("host_failures")))
 
 

@@ -9,6 +9,7 @@ bytes, the earlier one in a tie.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +22,10 @@ from flowstats.session import ship_package
 
 # How the vocabulary was trained to split text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The split leaves a run of white space whole but for its last character, which may belong
+# to the next word. The splitter fails on very long runs, so those are taken out before.
+LONG_RUN = 100_000
+_WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _loaded: dict[str, tuple] = {}
 
 
@@ -36,6 +41,17 @@ def rank_encoder(path: str) -> tuple:
     return _loaded[path]
 
 
+def encode_text(encoder, text: str, long_run: int = LONG_RUN) -> np.ndarray:
+    """The ids of ``text``, whatever white space it holds."""
+    parts, done = [], 0
+    for run in re.finditer(f"[{_WHITE}]{{{long_run},}}", text) if len(text) >= long_run else ():
+        end = run.end() - (run.end() < len(text))
+        parts += [encoder.encode_to_numpy(text[done:run.start()], disallowed_special=()),
+                  np.array(encoder._encode_single_piece(text[run.start():end]), np.uint32)]
+        done = end
+    return np.concatenate([*parts, encoder.encode_to_numpy(text[done:], disallowed_special=())])
+
+
 def attribute(token_ends: np.ndarray, section_ends: np.ndarray) -> np.ndarray:
     """The section of each token. Tokens and sections both cover the text without gaps."""
     token_starts = np.concatenate([[0], token_ends[:-1]])
@@ -58,8 +74,7 @@ def _count_batches(batches: Iterator[pa.RecordBatch], ranks: str) -> Iterator[pa
         flat, cuts = edges.flatten().to_numpy(), edges.offsets.to_numpy() - edges.offsets[0].as_py()
         totals, counts = np.zeros(batch.num_rows, np.int64), np.zeros(len(flat), np.int64)
         for i in range(batch.num_rows):
-            tokens = encoder.encode_to_numpy(raw[bounds[i]:bounds[i + 1]].tobytes().decode("utf-8", "replace"),
-                                             disallowed_special=())
+            tokens = encode_text(encoder, raw[bounds[i]:bounds[i + 1]].tobytes().decode("utf-8", "replace"))
             totals[i] = len(tokens)
             ends = np.cumsum(flat[cuts[i]:cuts[i + 1]])
             if len(tokens) and len(ends):

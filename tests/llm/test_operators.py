@@ -96,11 +96,25 @@ def test_one_row_of_each_class_stays_whatever_its_id(spark):
     assert Counter(map(tuple, kept.collect())) == Counter([(None, a), (None, b), (7, c), (7, d), (8, e + " more")])
 
 
-def test_texts_of_exactly_the_least_similarity_are_close(spark):
-    # 4 n shingles in common and 5 n in all are two texts of 9 n together.
-    sizes = spark.range(1, 2000).select((F.col("id") * 9).alias("size"), (F.col("id") * 4).alias("common"))
-    assert sizes.where(~minhash.close(F.col("size"), F.col("common"))).count() == 0
-    assert sizes.where(minhash.close(F.col("size"), F.col("common") - 1)).count() == 0
+def test_close_pairs_are_found_among_texts_of_one_template(spark, monkeypatch):
+    """Texts that all differ from one template share bands by the hundred. Each has one copy of
+    similarity 0.80 to 0.85, and no other text is similar to it."""
+    rng = random.Random(9)
+
+    def changed(words: list[str], n: int) -> list[str]:
+        places = set(rng.sample(range(len(words)), n))
+        return [_text(rng, 3).replace(" ", "") if i in places else w for i, w in enumerate(words)]
+
+    template, texts = [_text(rng, 2).replace(" ", "") for _ in range(150)], []
+    for _ in range(300):
+        texts.append(changed(template, 6))
+        texts.append(changed(texts[-1], 3))
+    compared, batches = [], minhash.cut_lineage
+    monkeypatch.setattr(minhash, "cut_lineage", lambda s, df, job: compared.append(batches(s, df, job)) or compared[-1])
+    got = {r["id"]: r["class"] for r in minhash.near_duplicates(_frame(spark, [" ".join(t) for t in texts])).collect()}
+    assert sum(got[i] == got[i + 1] for i in range(0, 600, 2)) >= 0.9 * 300
+    pairs = sum(table.count() for table in compared if table.columns == ["a", "b"])
+    assert pairs < 600 * 60, "comparisons grow with texts, not with their 179,700 pairs"
 
 
 def test_signatures_estimate_weighted_similarity():
@@ -282,6 +296,34 @@ def test_languages_are_learned_and_told_apart(spark, small_dir):
     assert train_tagger(docs.where("false")) is None
 
 
+def test_training_reads_a_text_with_many_copies_once(spark, monkeypatch):
+    rows = [("the one text with copies", "en")] * 3000 + [(f"texte {i} en copie unique", "fr") for i in range(3000)]
+    read = []
+    monkeypatch.setattr(ByteTagger, "train", lambda tagger, windows, labels: read.append(len(labels)))
+    train_tagger(spark.createDataFrame(rows, "text string, lang string"), excerpts=200)
+    assert 0 < read[0] < 300
+
+
+def test_host_prior_of_hosts_with_two_documents(spark):
+    """Hosts' own rates are drawn from a beta distribution of weight 2.5."""
+    rng = random.Random(10)
+    hosts = []
+    for i in range(40_000):
+        rate = rng.betavariate(0.75, 1.75)
+        hosts.append((str(i), 2, "rule", (rng.random() < rate) + (rng.random() < rate)))
+    prior = quality.rule_priors(spark.createDataFrame(hosts, "host string, n long, rule string, failed long")).first()
+    assert abs(prior["mean"] - 0.3) < 0.01 and abs(prior["weight"] - 2.5) < 0.2
+
+
+def test_long_white_space_keeps_its_tokens():
+    encoder, _ = token_counts.rank_encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    rng = random.Random(11)
+    for _ in range(500):
+        text = "".join(rng.choice(["a", "b1", " ", "  ", "\n", "\n\n\n", "\t", "\x1c", "\u3000", "."]) for _ in range(30))
+        assert token_counts.encode_text(encoder, text, 3).tolist() == encoder.encode_ordinary(text), repr(text)
+    assert len(token_counts.encode_text(encoder, "a" + "\n" * 3_000_000 + "b")) > 1_000_000
+
+
 def test_gradients_match_differences():
     tagger = ByteTagger.fresh(["a", "b", "c"], units=3)
     tagger.read, tagger.carry, tagger.out, tagger.bias = (w.astype(np.float64) for w in tagger.weights())
