@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowstats.llm.decontaminate import find_benchmark_items
-from flowstats.llm.language import UNKNOWN, identify_language, train_tagger
+from flowstats.llm.language import UNKNOWN, has_letter, identify_language, train_tagger
 from flowstats.llm.lines import remove_repeated_lines
 from flowstats.llm.minhash import near_duplicates
 from flowstats.llm.packing import pack_documents
@@ -19,14 +19,30 @@ from flowstats.llm.queries import table, tokenizer_file
 from flowstats.session import cut_lineage
 
 
+# The mean probability of the likeliest language over a document's bytes. Of 2,500 documents
+# kept from training the least certain one had 0.41, a licence line after two words.
+LEAST_CERTAIN = 0.4
+
+
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents whose language can be told; others have no text or no letter."""
-    kept = identify_language(docs, train_tagger(docs)).where(F.col("lang_pred") != UNKNOWN)
-    return kept.select(*docs.columns)
+    """Keep documents whose language can be told.
+
+    Those without a text or a letter go, and those that look like several languages at
+    once, with less than ``LEAST_CERTAIN`` for each. Repeated rows are judged alike. Without
+    any labelled document nothing can be learned, and every document with a letter stays.
+    """
+    tagger = train_tagger(docs)
+    if tagger is None:
+        return docs.where(has_letter(F.col("text")))
+    told = identify_language(docs, tagger).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_CERTAIN))
+    return told.select(*docs.columns)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages of three or more lines that came before, and count characters anew."""
+    """Cut passages of three or more lines that came before, and count characters anew.
+
+    Every row stays: a null text stays null, and a repeated one becomes empty.
+    """
     cleaned = remove_repeated_lines(docs)
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -47,13 +63,16 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
+    """Drop documents that hold a benchmark item. Null and empty texts hold none."""
     found = find_benchmark_items(docs, table(spark, folder, "benchmark"))
     return found.where(F.size("benchmark_matches") == 0).select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All remaining documents' pieces in sequences of up to 2048 token ids."""
+    """All remaining documents' pieces in sequences of up to 2048 token ids.
+
+    Each row is packed, repeated ones too; a null text gives the one id that ends a document.
+    """
     return pack_documents(docs, tokenizer_file("word_bpe_49k.json")).withColumnRenamed("id", "doc_id")
 
 
