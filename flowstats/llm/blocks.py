@@ -133,13 +133,13 @@ def binary_view(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, bounds.astype(np.int64)
 
 
-def blocks(column: pa.Array, fold_case: bool = False, size: int = BLOCK_BYTES) -> Iterator[Block]:
-    """The column's documents in order, in blocks of about ``size`` bytes."""
+def blocks(column: pa.Array, fold_case: bool = False, size: int = BLOCK_BYTES, most: int = 1 << 18) -> Iterator[Block]:
+    """The column's documents in order, in blocks of about ``size`` bytes and at most ``most`` documents."""
     raw, bounds = binary_view(column)
     start, rows = 0, len(bounds) - 1
     while start < rows:
         end = max(start + 1, int(np.searchsorted(bounds, bounds[start] + size, "right")) - 1)
-        end = min(end, rows, start + (1 << 18))
+        end = min(end, rows, start + most)
         low, high = bounds[start], bounds[end]
         yield Block(raw[low:high], bounds[start:end + 1] - low, start, fold_case)
         start = end
