@@ -33,6 +33,11 @@ def fit_predict(train: DataFrame, test: DataFrame, rank: int = 8, iterations: in
     the global training mean.
     """
     mean = train.select(F.avg("rating")).first()[0]
+    if mean is None:
+        # Nothing to learn from: no user has a second rating, so nothing is held out either.
+        nothing = test.select("user_id", "item_id", "rating", F.lit(None).cast("double").alias("prediction"))
+        none = F.lit(None).cast("double")
+        return nothing, nothing.agg(none.alias("rmse"), none.alias("baseline_rmse"), F.count(F.lit(1)).alias("test_rows"))
     item_bias = (train.groupBy("item_id")
                  .agg((F.sum(F.col("rating") - F.lit(mean)) / (F.count(F.lit(1)) + F.lit(damping))).alias("b_i")))
     with_item = train.join(item_bias, "item_id")

@@ -66,7 +66,9 @@ def item_rank(weights: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
     n = rows.count()
     grand = rows.select(F.sum("row_total")).first()[0]
     rank = cut_lineage(spark, rows.select(F.col("item_a").alias("item_id"),
-                                          (F.col("row_total") / F.lit(float(grand))).alias("rank")), "rank_state")
+                                          (F.col("row_total") / F.lit(float(grand or 1))).alias("rank")), "rank_state")
+    if not n:
+        return rank
     step = cells.select("item_a", "item_b", "weight")
     for i in range(1, max_iterations + 1):
         new = (step.join(rank.withColumnRenamed("item_id", "item_a"), "item_a")

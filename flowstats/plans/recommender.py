@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowstats.operators import neighbours as N
 from flowstats.operators import ratings as R
 from flowstats.operators import recommend as C
 from flowstats.session import cut_lineage, run_dir
@@ -164,6 +165,11 @@ def recommendation_holdout_eval(spark: SparkSession, folder: str) -> DataFrame:
     return C.holdout_evaluation(_latest_table(spark, folder))
 
 
+def user_cf_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings predicted from the twenty users most similar to each user."""
+    return N.user_cf_scores(_latest_table(spark, folder))
+
+
 def item_neighbours_topk(spark: SparkSession, folder: str) -> DataFrame:
     """Twenty most co-rated other items per item."""
     cooc = C.cooccurrence(C.item_pairs(_latest_table(spark, folder)))
@@ -295,7 +301,7 @@ def latent_factor_ratings(spark: SparkSession, folder: str) -> DataFrame:
     metrics.write.mode("errorifexists").parquet(f"{out}/metrics")
     row = spark.read.parquet(f"{out}/metrics").first()
     logging.getLogger("flowstats.factors").warning(
-        "test rmse %.4f against global-mean rmse %.4f over %d rows", row["rmse"], row["baseline_rmse"],
+        "test rmse %s against global-mean rmse %s over %s rows", row["rmse"], row["baseline_rmse"],
         row["test_rows"])
     return spark.read.parquet(f"{out}/predictions")
 
@@ -328,3 +334,18 @@ scored AS (
 SELECT count(*)::BIGINT AS n, count(score)::BIGINT AS covered, count(score) / count(*) AS coverage,
        avg(abs(coalesce(score, mean) - rating)) AS mae, sqrt(avg((coalesce(score, mean) - rating) ** 2)) AS rmse
 FROM scored"""
+
+USER_CF_SCORES_SQL = RATING_CHAIN_SQL + """
+, norms AS (SELECT user_id, sqrt(sum(rating * rating)) AS norm FROM latest GROUP BY 1)
+, alike AS (
+  SELECT a.user_id, b.user_id AS other, round(sum(a.rating * b.rating) / (any_value(na.norm) * any_value(nb.norm)), 12) AS similarity
+  FROM latest a JOIN latest b ON a.item_id = b.item_id AND a.user_id <> b.user_id
+  JOIN norms na ON na.user_id = a.user_id JOIN norms nb ON nb.user_id = b.user_id GROUP BY 1, 2)
+, nearest AS (
+  SELECT * FROM alike WHERE similarity > 0
+  QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY similarity DESC, other) <= 20)
+SELECT n.user_id, r.item_id, sum(similarity * r.rating) / sum(similarity) AS score, count(*)::INT AS n_neighbours
+FROM nearest n JOIN latest r ON r.user_id = n.other
+WHERE NOT EXISTS (SELECT 1 FROM latest own WHERE own.user_id = n.user_id AND own.item_id = r.item_id)
+GROUP BY 1, 2
+"""

@@ -1,9 +1,12 @@
 """Recommender chain: hand-checked small matrix, properties, skew salting, and
 agreement with the reference SQL on the test tables."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
+from flowstats.operators import neighbours
 from flowstats.operators import ratings as R
 from flowstats.operators import recommend as C
 from flowstats.plans import recommender as P
@@ -147,3 +150,25 @@ def test_holdout_evaluation(spark, small_dir):
 
 def test_reasons_match_reference_sql(spark, small_dir):
     assert len(compare_with_sql(spark, small_dir, P.recommendation_reasons, P.RECOMMENDATION_REASONS_SQL))
+
+
+def test_nearest_users_of_popular_items(spark):
+    """Users who share several popular items and nothing else are found as well."""
+    rng = random.Random(3)
+    ratings = [(u, f"p{i}", float(rng.randint(1, 5))) for u in range(90) for i in rng.sample(range(6), rng.randint(1, 4))]
+    ratings += [(u, f"q{rng.randrange(60)}", float(rng.randint(1, 5))) for u in range(0, 90, 3)]
+    vectors = {}
+    for user, item, rating in ratings:
+        vectors.setdefault(user, {})[item] = rating
+    expected = set()
+    for user, own in vectors.items():
+        similar = []
+        for other, theirs in vectors.items():
+            dot = sum(r * theirs.get(i, 0) for i, r in own.items())
+            if other != user and dot:
+                length = sum(r * r for r in own.values()) ** 0.5 * sum(r * r for r in theirs.values()) ** 0.5
+                similar.append((-round(dot / length, 12), other))
+        expected |= {(user, other, rank) for rank, (_, other) in enumerate(sorted(similar)[:3], 1)}
+    frame = spark.createDataFrame([(u, i, r) for u, v in vectors.items() for i, r in v.items()], "user_id long, item_id string, rating double")
+    found = neighbours.nearest_users(frame, k=3, popular_raters=4)
+    assert {(r["user_id"], r["other"], r["rank"]) for r in found.collect()} == expected
