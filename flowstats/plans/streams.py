@@ -146,7 +146,7 @@ def running_sum(spark: SparkSession, folder: str) -> DataFrame:
     """Global running total reported after every emitted number."""
     out = run_dir(spark, "running_sum")
     SW.run_running_sum(spark, stream_table(spark, folder, "number_ticks"), out)
-    return spark.read.parquet(f"{out}/totals").select("seq", "num", "total")
+    return SW.running_totals(spark, out)
 
 
 def blacklist_filter(spark: SparkSession, folder: str) -> DataFrame:

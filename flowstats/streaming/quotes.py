@@ -9,8 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    BinaryType, DateType, DecimalType, DoubleType, IntegerType, LongType, StringType, StructField, StructType,
-    TimestampType,
+    BinaryType, DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
 )
 
 from flowstats.functions import utc_date
@@ -18,10 +17,16 @@ from flowstats.operators import quotes as Q
 from flowstats.streaming.runner import read_batches, run_available, write_batch
 
 SUMS = StructType([StructField("window_end", TimestampType()), StructField("symbol", StringType()),
-                   StructField("price_sum", DecimalType(38, 10)), StructField("ticks", LongType()),
+                   StructField("price_sum", DoubleType()), StructField("ticks", LongType()),
                    StructField("day", DateType())])
 
 
+HISTORY = StructType([StructField("symbol", StringType()), StructField("trade_time", TimestampType()),
+                      StructField("price", DoubleType()), StructField("timestamp", TimestampType()),
+                      StructField("partition", IntegerType()), StructField("offset", LongType()),
+                      StructField("trade_date", DateType())])
+
+
 def _averages(sums: DataFrame) -> DataFrame:
     return (sums.groupBy("window_end", "symbol")
             .agg(F.sum("price_sum").alias("s"), F.sum("ticks").alias("n"))
@@ -30,7 +35,7 @@ def _averages(sums: DataFrame) -> DataFrame:
 
 
 def run_average_publisher(spark: SparkSession, messages: DataFrame, out: str, seconds: int = 5) -> None:
-    """Per micro-batch: quarantine unparseable ticks, land exact (decimal) price sums
+    """Per micro-batch: quarantine unparseable ticks, land price sums
     and counts per interval and symbol, and publish the updated mean of every
     interval the batch touched as a JSON message ``{symbol, timestamp, average}``.
 
@@ -45,7 +50,7 @@ def run_average_publisher(spark: SparkSession, messages: DataFrame, out: str, se
                         .select("topic", "partition", "offset", "line", "reason"), f"{out}/rejects", batch_id)
             ticks = classified.where(F.col("reason").isNull())
             sums = (ticks.groupBy(F.window("timestamp", f"{seconds} seconds").end.alias("window_end"), "symbol")
-                    .agg(F.sum(F.col("price").cast("decimal(38,10)")).alias("price_sum"),
+                    .agg(F.sum("price").alias("price_sum"),
                          F.count(F.lit(1)).alias("ticks")))
             write_batch(sums.withColumn("day", utc_date(F.col("window_end"))), f"{out}/sums", batch_id, ["day"])
             sums = read_batches(batch.sparkSession, f"{out}/sums", SUMS)
@@ -99,7 +104,7 @@ def run_history_store(spark: SparkSession, messages: DataFrame, out: str) -> Non
 
 def current_history(spark: SparkSession, out: str) -> DataFrame:
     """One price per (symbol, trade_time) from the latest arrival, rounded to 6 places."""
-    log = spark.read.parquet(f"{out}/history_log")
+    log = read_batches(spark, f"{out}/history_log", HISTORY)
     return Q.latest_prices(log).select("symbol", "trade_time", "price")
 
 

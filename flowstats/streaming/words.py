@@ -3,7 +3,7 @@ relational table; cumulative totals in checkpointed state; running totals."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
@@ -12,6 +12,9 @@ from flowstats.operators import words as W
 from flowstats.sources.tables import stream_text_files
 from flowstats.streaming.runner import batches_to, read_batches, run_available, write_batch
 
+# Sequence numbers summed together; one task orders the events of one range.
+SEQ_RANGE = 1_000_000
+
 WINDOW_WORDS = StructType([StructField("window_end", TimestampType()), StructField("word", StringType()),
                            StructField("count", LongType())])
 
@@ -107,25 +110,36 @@ def latest_snapshot(spark: SparkSession, out: str, key: str) -> DataFrame:
     return snaps.where(F.col("batch_id") == last).select(key, F.col("count").cast("bigint"))
 
 
-def run_running_sum(spark: SparkSession, ticks: DataFrame, out: str, preview: int = 20) -> None:
-    """Report the updated global total after every event.
+def run_running_sum(spark: SparkSession, numbers: DataFrame, out: str, width: int = SEQ_RANGE) -> None:
+    """Land every event, and the sum of each range of ``width`` sequence numbers that a batch touches.
 
-    Each micro-batch computes running totals over its own events (bucketed, see
-    ``running_total``) and adds the sums of earlier batches, of which one row each is
-    landed. Events must arrive in ``seq`` order.
+    Nothing depends on the order in which events or batches arrive, and a repeated batch
+    replaces what it landed before. Read the totals with ``running_totals``.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        write_batch(batch.agg(F.sum("num").cast("bigint").alias("batch_sum")), f"{out}/batch_sums", batch_id)
-        sums = read_batches(session, f"{out}/batch_sums", StructType([StructField("batch_sum", LongType())]))
-        carried = sums.where(F.col("batch_id") < batch_id).select(F.coalesce(F.sum("batch_sum"), F.lit(0))).first()[0]
-        totals = (O.running_total(batch.select("seq", "num"), "seq", "num", "total")
-                  .withColumn("total", (F.col("total") + F.lit(carried)).cast("bigint")))
-        write_batch(totals, f"{out}/totals", batch_id)
-        if preview:
-            totals.orderBy("seq").show(preview)
-
-    run_available(ticks.writeStream.foreachBatch(handle), f"{out}/checkpoint")
+        ranged = batch.select("seq", "num", F.floor(F.col("seq") / width).alias("range"))
+        write_batch(ranged, f"{out}/events", batch_id)
+        write_batch(ranged.groupBy("range").agg(F.coalesce(F.sum("num"), F.lit(0)).cast("bigint").alias("sum")),
+                    f"{out}/range_sums", batch_id)
+
+    run_available(numbers.writeStream.foreachBatch(handle), f"{out}/checkpoint")
+
+
+def running_totals(spark: SparkSession, out: str) -> DataFrame:
+    """``(seq, num, total)``: the sum of all landed numbers up to each event, in order of ``seq``.
+
+    A range starts from the landed sums of the ranges before it, so a late event only
+    changes its own range and the starting totals of later ones.
+    """
+    def landed(name: str, *columns: str) -> DataFrame:
+        return read_batches(spark, f"{out}/{name}", StructType([StructField(c, LongType()) for c in columns]))
+
+    ranges = landed("range_sums", "range", "sum").groupBy("range").agg(F.sum("sum").alias("sum"))
+    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranges.select("range", F.coalesce(F.sum("sum").over(earlier), F.lit(0)).alias("start"))
+    inside = Window.partitionBy("range").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    return landed("events", "seq", "num", "range").join(starts, "range").select(
+        "seq", "num", (F.col("start") + F.coalesce(F.sum("num").over(inside), F.lit(0))).cast("bigint").alias("total"))
 
 
 def run_blacklist_filter(spark: SparkSession, lines: DataFrame, blacklist: DataFrame, out: str) -> None:

@@ -3,6 +3,7 @@ restarts and replays add nothing twice."""
 
 import datetime as dt
 import os
+import random
 import tempfile
 
 import pytest
@@ -96,15 +97,32 @@ def test_arrival_counts_after_restart(spark, small_dir):
                      nonempty_batch_counts(spark, small_dir).toPandas())
 
 
-def test_running_sum_stream_carries_totals(spark):
+def test_running_sum_does_not_depend_on_the_order_of_batches(spark):
+    rng = random.Random(1)
+    numbers = [(seq, rng.choice([None, -5, 7, 1 << 40]), T0) for seq in rng.sample(range(-50, 5000), 300)]
     out, land = _run_dir(), _run_dir()
-    ticks = spark.createDataFrame([(i, i, T0) for i in range(1, 6)], "seq long, num long, emitted_at timestamp")
-    _land(spark, ticks.where("seq <= 2"), land, 0)
-    SW.run_running_sum(spark, stream_folder(spark, land, "number_ticks", 1), out, 0)
-    _land(spark, ticks.where("seq > 2"), land, 1)
-    SW.run_running_sum(spark, stream_folder(spark, land, "number_ticks", 1), out, 0)
-    got = [r["total"] for r in spark.read.parquet(f"{out}/totals").orderBy("seq").collect()]
-    assert got == [1, 3, 6, 10, 15]
+    for i in range(0, 300, 60):
+        _land(spark, spark.createDataFrame(numbers[i:i + 60], "seq long, num long, emitted_at timestamp"), land, i)
+        if i in (60, 240):
+            SW.run_running_sum(spark, stream_folder(spark, land, "number_ticks", 1), out, 100)
+    expected, total = [], 0
+    for seq, num, _ in sorted(numbers, key=lambda n: n[0]):
+        total += num or 0
+        expected.append((seq, num, total))
+    assert sorted(map(tuple, SW.running_totals(spark, out).collect()), key=lambda r: r[0]) == expected
+
+
+def test_average_of_very_large_and_very_small_prices(spark):
+    def tick(symbol: str, price: str) -> bytearray:
+        return bytearray(f'[{{"StockSymbol": "{symbol}", "LastTradePrice": "{price}", "LastTradeDateTime": "x"}}]'.encode())
+
+    ticks = [("A", "1" + "0" * 30), ("A", "3" + "0" * 30), ("B", "0.00000000000012")]
+    rows = [("stock-ticks", 0, i, None, tick(*t), T0) for i, t in enumerate(ticks)]
+    out, land = _run_dir(), _run_dir()
+    _land(spark, spark.createDataFrame(rows, "topic string, partition int, offset long, key binary, value binary, timestamp timestamp"), land, 0)
+    SQ.run_average_publisher(spark, stream_folder(spark, land, "quote_messages", 1), out)
+    averages = {r["symbol"]: r["average"] for r in SQ.published_averages(spark, out).collect()}
+    assert averages == pytest.approx({"A": 2e30, "B": 1.2e-13}, abs=0)
 
 
 def test_relay_delivers_every_payload(spark, small_dir):
