@@ -186,12 +186,12 @@ def classify_quote_text(lines: DataFrame, symbols: DataFrame) -> DataFrame:
 
     ``SYM`` is a lookup when it is a listed symbol; ``SYM:price`` is a price when
     ``SYM`` is listed and the text up to any further ``:`` is a decimal number
-    (padding allowed). ``symbols`` is a listing, small enough to broadcast.
+    (padding allowed). ``symbols`` is a listing of any size.
     """
     has_colon = F.instr(F.col("line"), ":") > 0
     key = F.when(has_colon, F.substring_index(F.col("line"), ":", 1)).otherwise(F.col("line"))
     after = F.substring_index(F.expr("substring(line, instr(line, ':') + 1)"), ":", 1)
-    listed = F.broadcast(symbols.select(F.col("symbol").alias("_listed")).distinct())
+    listed = symbols.select(F.col("symbol").alias("_listed")).distinct()
     joined = (lines.withColumn("_key", key)
               .join(listed, F.col("_key") == F.col("_listed"), "left")
               .withColumn("_price", F.when(has_colon, parse_decimal(after, allow_padding=True))))
@@ -234,7 +234,7 @@ def tick_record_pairs(ticks: DataFrame, records: DataFrame, symbols: DataFrame,
     ticks from slots s-1, s and s+1, so the equi-join on (code, slot) keeps every
     group small even for a busy stock, and the exact bound is checked after.
     """
-    listing = F.broadcast(symbols.select(F.col("symbol").alias("_sym"), F.col("code").alias("_code")))
+    listing = symbols.select(F.col("symbol").alias("_sym"), F.col("code").alias("_code"))
     width = within_seconds * 1_000_000
     t = (ticks.join(listing, ticks.symbol == F.col("_sym"))
          .select(F.col("partition").alias("tick_partition"), F.col("offset").alias("tick_offset"),

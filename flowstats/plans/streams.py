@@ -215,10 +215,8 @@ def quote_relay(spark: SparkSession, folder: str) -> DataFrame:
 def tick_record_join(spark: SparkSession, folder: str) -> DataFrame:
     """Ticks and records of the same listed stock within five seconds, joined as streams."""
     out = run_dir(spark, "tick_record_join")
-    SQ.run_tick_record_join(spark, _topic_stream(spark, folder, "stock-ticks"),
-                            _topic_stream(spark, folder, "stock-records"),
-                            read_table(spark, folder, "listed_symbols"), out)
-    return spark.read.parquet(f"{out}/pairs")
+    SQ.run_tick_record_join(spark, stream_table(spark, folder, "quote_messages"), read_table(spark, folder, "listed_symbols"), out)
+    return SQ.tick_record_pairs(spark, out)
 
 
 # Reference SQL (DuckDB dialect) for the final results of the streams above.

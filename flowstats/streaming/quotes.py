@@ -1,6 +1,6 @@
 """Streaming quote jobs: mean price per symbol per interval published as JSON
-messages, the price history store, the relay to a channel, and the tick-record
-stream-stream join."""
+messages, the price history store, the relay to a channel, and the join of ticks
+and records."""
 
 from __future__ import annotations
 
@@ -21,6 +21,13 @@ SUMS = StructType([StructField("window_end", TimestampType()), StructField("symb
                    StructField("day", DateType())])
 
 
+MESSAGES = StructType([StructField("partition", IntegerType()), StructField("offset", LongType()),
+                       StructField("symbol", StringType()), StructField("price", DoubleType()),
+                       StructField("timestamp", TimestampType()), StructField("day", DateType())])
+PAIRS = StructType([StructField("tick_partition", IntegerType()), StructField("tick_offset", LongType()),
+                    StructField("record_partition", IntegerType()), StructField("record_offset", LongType()),
+                    StructField("symbol", StringType()), StructField("tick_price", DoubleType()),
+                    StructField("record_price", DoubleType())])
 HISTORY = StructType([StructField("symbol", StringType()), StructField("trade_time", TimestampType()),
                       StructField("price", DoubleType()), StructField("timestamp", TimestampType()),
                       StructField("partition", IntegerType()), StructField("offset", LongType()),
@@ -157,10 +164,39 @@ def channel_messages(spark: SparkSession, folder: str) -> DataFrame:
             .select("partition", "offset", F.unbase64("payload").alias("payload")))
 
 
-def run_tick_record_join(spark: SparkSession, ticks_stream: DataFrame, records_stream: DataFrame,
-                         symbols: DataFrame, out: str) -> None:
-    """Stream-stream join of ticks and records of the same listed stock within five
-    seconds. A message matches however late it arrives, so both sides stay in state."""
-    pairs = Q.tick_record_pairs(Q.parse_ticks(ticks_stream), Q.parse_records(records_stream), symbols, 5)
-    writer = pairs.writeStream.format("parquet").option("path", f"{out}/pairs").outputMode("append")
-    run_available(writer, f"{out}/checkpoint")
+def run_tick_record_join(spark: SparkSession, messages: DataFrame, symbols: DataFrame, out: str, seconds: int = 5) -> None:
+    """Match ticks and records of the same listed stock within ``seconds``, however late one arrives.
+
+    Both sides are landed by day. A batch's new messages meet the landed ones of the days
+    they touch, so nothing is kept in stream state, and each pair is written with the
+    batch that completes it. A repeated batch writes the same pairs again in their place.
+    """
+    parsers = {"ticks": ("stock-ticks", Q.parse_ticks), "records": ("stock-records", Q.parse_records)}
+    bound = F.expr(f"interval {seconds} seconds")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        landed, new = {}, {}
+        for side, (topic, parse) in parsers.items():
+            rows = parse(batch.where(F.col("topic") == topic)).select("partition", "offset", "symbol", "price", "timestamp")
+            write_batch(rows.withColumn("day", utc_date(F.col("timestamp"))), f"{out}/{side}", batch_id, ["day"])
+            landed[side] = read_batches(batch.sparkSession, f"{out}/{side}", MESSAGES)
+            new[side] = landed[side].where(F.col("batch_id") == batch_id)
+
+        def near(side: str, others: str) -> DataFrame:
+            """Landed rows of the days that the other side's new ones can match."""
+            edges = F.array(*[utc_date(t) for t in (F.col("timestamp") - bound, F.col("timestamp") + bound)])
+            days = [r["day"] for r in new[others].select(F.explode(edges).alias("day")).distinct().collect()]
+            return landed[side].where(F.col("day").isin(days))
+
+        earlier = near("ticks", "records").where(F.col("batch_id") < batch_id)
+        known = near("records", "ticks").where(F.col("batch_id") <= batch_id)
+        pairs = Q.tick_record_pairs(new["ticks"], known, symbols, seconds).union(
+            Q.tick_record_pairs(earlier, new["records"], symbols, seconds))
+        write_batch(pairs, f"{out}/pairs", batch_id)
+
+    run_available(messages.writeStream.foreachBatch(handle), f"{out}/checkpoint")
+
+
+def tick_record_pairs(spark: SparkSession, out: str) -> DataFrame:
+    """All pairs that the join has found so far."""
+    return read_batches(spark, f"{out}/pairs", PAIRS).drop("batch_id")

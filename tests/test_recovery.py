@@ -75,23 +75,23 @@ def test_records_are_accepted_or_rejected_never_both(spark):
     assert accepted == {0: 10.5, 1: 15.0} and rejected == {2, 3, 4, 5}
 
 
-def test_pairs_match_however_late(spark, small_dir):
+def test_pairs_match_however_late(spark):
+    """Messages that match arrive in different batches, in either order and across midnight."""
     out, land = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
     symbols = spark.createDataFrame([("AAA", "000001")], "symbol string, code string")
-
-    def add(day: str, batch: int):
-        rows = [("stock-ticks", 0, batch, b'[{"StockSymbol":"AAA","LastTradePrice":"1.0"}]', f"{day} 10:00:00"),
-                ("stock-records", 0, batch, b'{"code":"000001","price":"1","date":"2025-03-03","time":"09:30:00"}',
-                 f"{day} 10:00:02")]
-        spark.createDataFrame(rows, "topic string, partition int, offset long, value binary, t string").select(
+    tick = b'[{"StockSymbol":"AAA","LastTradePrice":"1.0"}]'
+    record = b'{"code":"000001","price":"1","date":"2025-03-03","time":"09:30:00"}'
+    arrivals = [("stock-ticks", tick, "2025-03-30 23:59:58"), ("stock-records", record, "2025-03-30 10:00:00"),
+                ("stock-records", record, "2025-03-31 00:00:03"), ("stock-ticks", tick, "2025-03-30 10:00:05"),
+                ("stock-ticks", tick, "2025-03-30 10:00:06"), ("stock-records", record, "2025-03-31 00:00:02")]
+    for offset, (topic, value, time) in enumerate(arrivals):
+        spark.createDataFrame([(topic, 0, offset, value, time)], "topic string, partition int, offset long, value binary, t string").select(
             "topic", "partition", "offset", F.lit(None).cast("binary").alias("key"), "value",
             F.col("t").cast("timestamp").alias("timestamp")).coalesce(1).write.mode("append").parquet(land)
-
-    for batch, day in enumerate(("2025-03-30", "2025-02-01")):
-        add(day, batch)
-        topics = [stream_folder(spark, land, "quote_messages").where(F.col("topic") == t) for t in ("stock-ticks", "stock-records")]
-        SQ.run_tick_record_join(spark, *topics, symbols, out)
-    assert spark.read.parquet(f"{out}/pairs").count() == 2
+        if offset % 2:
+            SQ.run_tick_record_join(spark, stream_folder(spark, land, "quote_messages", 1), symbols, out)
+    assert {(r["tick_offset"], r["record_offset"]) for r in SQ.tick_record_pairs(spark, out).collect()} == {(0, 2), (3, 1), (0, 5)}
+    assert SQ.tick_record_pairs(spark, out).count() == 3
 
 
 def test_small_weights_read_back_equal(spark):
