@@ -60,7 +60,7 @@ def _rated_neighbours(weights: DataFrame, ratings: DataFrame, hot_share: float,
     cells = weights.select("item_a", F.col("item_b").alias("item_id"), "n", "row_total", "weight")
     rated = ratings.select("user_id", "item_id", "rating")
     hot = hot_keys(rated, ["item_id"], hot_share, hot_min_rows)
-    return salted_join(rated, cells, ["item_id"], hot, spread_by=F.col("user_id"))
+    return salted_join(rated, cells, ["item_id"], hot, spread_by=F.col("user_id"), multiplies=True)
 
 
 def partial_scores(weights: DataFrame, ratings: DataFrame, hot_share: float = HOT_SHARE,

@@ -35,12 +35,15 @@ def hot_keys(df: DataFrame, keys: list[str], share: float = HOT_SHARE,
 
 
 def salted_join(big: DataFrame, small: DataFrame, keys: list[str], hot: DataFrame,
-                spread_by: Column, buckets: int = SALT_BUCKETS, how: str = "inner") -> DataFrame:
+                spread_by: Column, buckets: int = SALT_BUCKETS, how: str = "inner", multiplies: bool = False) -> DataFrame:
     """Equi-join ``big`` to ``small`` on ``keys``, splitting hot keys ``buckets`` ways.
 
     Rows of ``big`` with a hot key get a salt from a hash of ``spread_by``; rows of
     ``small`` with a hot key are copied once per salt. Other keys keep salt 0, so
     only hot keys pay for the copies. ``hot`` must be small (see ``hot_keys``).
+
+    Spark sizes a join's tasks by its input. Where few rows give very many
+    (``multiplies``), both sides are spread over all shuffle partitions instead.
     """
     flag = "_hot"
     marked = F.broadcast(hot.select(*keys).withColumn(flag, F.lit(True)))
@@ -53,4 +56,7 @@ def salted_join(big: DataFrame, small: DataFrame, keys: list[str], hot: DataFram
                    F.when(F.col(flag), F.sequence(F.lit(0), F.lit(buckets - 1)))
                    .otherwise(F.array(F.lit(0)))))
                .drop(flag))
+    if multiplies:
+        tasks = int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        big_s, small_s = (side.repartition(tasks, *keys, "_salt") for side in (big_s, small_s))
     return big_s.join(small_s, keys + ["_salt"], how).drop("_salt")
