@@ -12,7 +12,9 @@ from pyspark.sql.types import (
 from flowstats.operators import clickstream as K
 from flowstats.operators.ordered import gap_sessions
 from flowstats.operators.rows import stop_at_reject
-from flowstats.streaming.runner import batches_to, read_batches, run_available, write_batch
+from flowstats.streaming.runner import (
+    batches_to, merge_increments, read_batches, read_increments, run_available, write_batch,
+)
 
 COURSE_COUNTS = StructType([StructField("day", DateType()), StructField("course_id", IntegerType()),
                             StructField("click_count", LongType())])
@@ -29,8 +31,8 @@ CLICKS = StructType([StructField("ip", StringType()), StructField("ts", Timestam
 
 
 def counter_totals(spark: SparkSession, table: str, schema: StructType, keys: list[str]) -> DataFrame:
-    """Current value of every counter: the sum of all landed batch increments."""
-    return (read_batches(spark, table, schema).groupBy(*keys)
+    """Current value of every counter: the last snapshot and all increments landed since."""
+    return (read_increments(spark, table, schema).groupBy(*keys)
             .agg(F.sum("click_count").cast("bigint").alias("click_count")))
 
 
@@ -40,7 +42,8 @@ def run_click_counters(spark: SparkSession, messages: DataFrame, out: str, previ
 
     The counters count by log day, so a late click adds to its own day whenever it
     arrives. Each table is batch-keyed, so a retried batch adds nothing twice; the
-    batch is persisted while its three outputs are written.
+    batch is persisted while its three outputs are written. At the end of a run its
+    increments are merged.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         classified = K.classify_access_log(batch).persist()
@@ -58,6 +61,8 @@ def run_click_counters(spark: SparkSession, messages: DataFrame, out: str, previ
             classified.unpersist()
 
     run_available(messages.writeStream.foreachBatch(handle), f"{out}/checkpoint")
+    merge_increments(spark, f"{out}/course_counts", COURSE_COUNTS, "click_count")
+    merge_increments(spark, f"{out}/referrer_counts", REFERRER_COUNTS, "click_count")
 
 
 def course_counter_totals(spark: SparkSession, out: str) -> DataFrame:

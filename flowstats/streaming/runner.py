@@ -13,6 +13,7 @@ import logging
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -52,6 +53,34 @@ def read_batches(spark: SparkSession, table: str, schema: StructType) -> DataFra
     return spark.createDataFrame([], columns)
 
 
+def _merged_through(spark: SparkSession, table: str) -> int:
+    """The last batch in the newest complete snapshot of a table; -1 if there is none."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{table}_merged/through=*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks) or []
+    return max((int(f.getPath().getParent().getName().removeprefix("through=")) for f in found), default=-1)
+
+
+def read_increments(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """Rows that add up to a table's counters: its newest snapshot and the batches after it."""
+    through = _merged_through(spark, table)
+    later = read_batches(spark, table, schema).where(F.col("batch_id") > through).drop("batch_id")
+    return later if through < 0 else spark.read.schema(schema).parquet(f"{table}_merged/through={through}").union(later)
+
+
+def merge_increments(spark: SparkSession, table: str, schema: StructType, value: str) -> None:
+    """Add all landed batches up in one snapshot, so that readers need not.
+
+    Only a snapshot that was written to the end counts, so a merge that is interrupted
+    changes no total. Call it between runs of the query that writes the table.
+    """
+    newest = read_batches(spark, table, schema).agg(F.max("batch_id")).first()[0]
+    if newest is None or newest <= _merged_through(spark, table):
+        return
+    keys = [c for c in schema.names if c != value]
+    sums = read_increments(spark, table, schema).groupBy(*keys).agg(F.sum(value).alias(value))
+    sums.select(*schema.names).write.mode("overwrite").parquet(f"{table}_merged/through={newest}")
+
+
 def batches_to(table: str, build: Callable[[DataFrame, int], DataFrame],
                show: int = 0) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing ``build(batch, id)`` to a batch-keyed table,

@@ -8,13 +8,14 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from flowstats.sources.tables import stream_folder
 from flowstats.streaming import clickstream as SC
 from flowstats.streaming import messages as SM
 from flowstats.streaming import quotes as SQ
 from flowstats.streaming import words as SW
-from flowstats.streaming.runner import write_batch
+from flowstats.streaming.runner import merge_increments, read_increments, write_batch
 
 
 def _run_dir():
@@ -84,6 +85,26 @@ def test_click_counters_equal_batch_counts_after_restart(spark, small_dir):
     assert spark.read.parquet(f"{out}/rejects").count() == access_log_rejects(log).count()
 
 
+def test_merged_counters_survive_an_interrupted_merge(spark):
+    table, schema = f"{_run_dir()}/counts", StructType([StructField("key", StringType()), StructField("n", LongType())])
+
+    def totals() -> dict:
+        return {r["key"]: r["total"] for r in read_increments(spark, table, schema).groupBy("key").agg(F.sum("n").alias("total")).collect()}
+
+    merge_increments(spark, table, schema, "n")
+    for batch, rows in enumerate([[("a", 1), ("b", 2)], [("a", 10)], [("b", 20), ("c", 5)]]):
+        write_batch(spark.createDataFrame(rows, schema), table, batch)
+        if batch == 1:
+            merge_increments(spark, table, schema, "n")
+    # Made up: a merge that stopped before its end leaves part of its rows and no mark.
+    (spark.createDataFrame([("a", 11)], schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+     .parquet(f"{table}_merged/through=2"))
+    expected = {"a": 11, "b": 22, "c": 5}
+    assert totals() == expected
+    merge_increments(spark, table, schema, "n")
+    assert totals() == expected and read_increments(spark, table, schema).count() == 3
+
+
 def test_arrival_counts_after_restart(spark, small_dir):
     from flowstats.plans.messages import nonempty_batch_counts
     from tests.conftest import assert_same_rows
