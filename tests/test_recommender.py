@@ -1,7 +1,10 @@
 """Recommender chain: hand-checked small matrix, properties, skew salting, and
 agreement with the reference SQL on the test tables."""
 
+import glob
+import os
 import random
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +13,7 @@ from flowstats.operators import neighbours
 from flowstats.operators import ratings as R
 from flowstats.operators import recommend as C
 from flowstats.plans import recommender as P
+from flowstats.sinks.stage_text import write_stage
 from tests.conftest import compare_with_sql
 
 # The 21 ratings of the small hand-checkable matrix: user, item, rating.
@@ -137,6 +141,17 @@ def test_whole_job_writes_stages_and_matches(spark, small_dir):
 
 
 def test_score_export_is_key_ordered(spark, small_dir):
+    """Read file after file, the keys ascend over the whole export."""
+    out = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "scores")
+    scores = P.item_cf_scores(spark, small_dir)
+    write_stage(scores, out, "scores", files=4)
+    files = sorted(glob.glob(f"{out}/part-*"))
+    lines = [line for name in files for line in open(name, encoding="utf-8").read().splitlines()]
+    keys = [line.split("\t")[0].encode() for line in lines]
+    assert len(files) > 1 and keys == sorted(set(keys)) and len(keys) == scores.count()
+
+
+def test_score_export_reads_back(spark, small_dir):
     out = P.score_stage_export(spark, small_dir).toPandas()
     keys = out["key_text"].tolist()
     assert len(keys) == len(set(keys))
