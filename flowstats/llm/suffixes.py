@@ -6,6 +6,9 @@ texts fall into short segments of strings with one key. Only segments whose key
 occurs elsewhere, or in the segment twice, can hold repeated strings. Where all segments of a key are equal,
 every string in them repeats. The others are brought together by key, one copy of
 each distinct segment, and a suffix array of their bytes shows which strings repeat.
+A group too large for one task is divided again in the same way by longer pieces. Each
+division separates more of the strings that differ, and pieces as long as the strings
+leave only equal ones together, so every group becomes small enough to sort.
 
 The suffix array is built in two stages: suffixes smaller than their successors are
 sorted directly, all others are placed by scanning the buckets of first bytes in
@@ -28,18 +31,18 @@ LENGTH = 200
 GRAM = 64
 # Long runs of one key are cut into segments of at most this many strings.
 LONGEST_SEGMENT = 4096
-# Keys of more distinct segments than this are not sorted in one task.
+# Groups of more distinct segments than this are divided before they are sorted.
 LARGE_GROUP = 2000
 SORTED_BYTES = 1 << 20
 
 
-def segments(block: Block, length: int = LENGTH) -> tuple[np.ndarray, ...]:
+def segments(block: Block, length: int = LENGTH, gram: int = GRAM) -> tuple[np.ndarray, ...]:
     """(document, start, number of strings, key, looped) of all segments; each string of
-    ``length`` bytes of a document lies in exactly one.
+    ``length`` bytes of a document lies in exactly one. Keys are hashes of ``gram`` bytes.
 
     Only a looped segment, which holds its key's piece twice, can repeat a string itself.
     """
-    n, gram = len(block.data), min(GRAM, length)
+    n, gram = len(block.data), min(gram, length)
     if n < length:
         return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64), np.zeros(0, bool))
     at = np.arange(n - gram + 1)
@@ -145,11 +148,11 @@ def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
 
 
-def _segment_batches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _segment_batches(batches: Iterator[pa.RecordBatch], length: int, gram: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         names = batch.column("doc").to_numpy()
         for block in blocks(batch.column("text"), size=1 << 18):
-            document, start, count, key, looped = segments(block, length)
+            document, start, count, key, looped = segments(block, length, gram)
             content = block.hashes(start, start + count + length - 1)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(names[block.first + document]), pa.array((start - block.bounds[document]).astype(np.int32)),
@@ -212,18 +215,6 @@ def _sort_batches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
         yield solve(pa.Table.from_batches(held))
 
 
-def _string_batches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Hashes of all strings of each segment."""
-    for batch in batches:
-        lists = []
-        for block in blocks(batch.column("bytes")):
-            for low, high in zip(block.bounds[:-1], block.bounds[1:], strict=True):
-                at = np.arange(low, high - length + 1)
-                lists.append(block.hashes(at, at + length).view(np.int64))
-        yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("content"), batch.column("copies"),
-                                          pa.array(lists, pa.list_(pa.int64()))], ["key", "content", "copies", "strings"])
-
-
 def _remove_batches(batches: Iterator[pa.RecordBatch], length: int, carried: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         raw, bounds = binary_view(batch.column("text"))
@@ -247,21 +238,13 @@ def _remove_batches(batches: Iterator[pa.RecordBatch], length: int, carried: int
             [*batch.schema.names[:carried], "kept", "removed"])
 
 
-def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                            length: int = LENGTH) -> DataFrame:
-    """``(id, n_bytes, kept, removed)`` for each document.
+def repeated_runs(texts: DataFrame, length: int = LENGTH, gram: int = GRAM) -> DataFrame:
+    """``(doc, start, end)``: the positions in each text at which strings start that also start elsewhere.
 
-    ``removed`` lists the byte ranges covered by strings of ``length`` bytes that also
-    start anywhere else, in the same text too; ``kept`` holds the other bytes, which may
-    split a character. Matches never cross documents. A null text is empty. Repeated
-    rows are copies of each other and lose all their strings.
+    ``texts`` has ``doc``, a unique key, and ``text``. Runs of one text may overlap.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
-    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    texts = texts.withColumn("doc", F.xxhash64("id", "text"))
-    kind = texts.schema["id"].dataType.simpleString()
-    found = texts.select("doc", "text").mapInArrow(lambda b: _segment_batches(b, length),
+    spark = texts.sparkSession
+    found = texts.select("doc", "text").mapInArrow(lambda b: _segment_batches(b, length, gram),
                                                    "doc long, start int, strings int, key long, content long, looped boolean")
     groups = found.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("content").alias("p"),
                                       F.max("content").alias("q"), F.max("looped").alias("looped"))
@@ -275,19 +258,35 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     large = cut_lineage(spark, distinct.groupBy("key").count().where(F.col("count") > LARGE_GROUP).select("key"), "strings")
     solved = (distinct.join(large, "key", "left_anti").repartition("key").sortWithinPartitions("key")
               .mapInArrow(lambda b: _sort_batches(b, length), f"key long, content long, spans {_SPAN}"))
-    # Groups too large for a task: each string is counted under its own hash.
-    strings = distinct.join(large, "key").mapInArrow(
-        lambda b: _string_batches(b, length), "key long, content long, copies long, strings array<long>").select(
-        "key", "content", "copies", F.posexplode("strings").alias("at", "string"))
-    often = strings.groupBy("string").agg(F.sum("copies").alias("times")).where("times > 1").select("string")
-    counted = strings.join(often, "string").groupBy("key", "content").agg(
-        F.collect_list(F.struct(F.col("at").alias("start"), (F.col("at") + 1).alias("end"))).alias("spans"))
-
-    mixed = (shared.where("mixed").join(solved.union(counted), ["key", "content"])
+    if gram < length and not large.isEmpty():
+        parts = distinct.join(large, "key").select(F.xxhash64("key", "content").alias("doc"), "key", "content",
+                                                   F.col("bytes").alias("text"), "copies")
+        copied = parts.where("copies > 1").select("doc", F.lit(0).alias("start"), (F.octet_length("text") - length + 1).alias("end"))
+        inside = repeated_runs(parts, length, length - (length - gram) // 8).union(copied)
+        solved = solved.union(parts.select("doc", "key", "content").join(inside, "doc").groupBy("key", "content").agg(
+            F.collect_list(F.struct("start", "end")).alias("spans")))
+
+    mixed = (shared.where("mixed").join(solved, ["key", "content"])
              .select("doc", F.col("start").alias("from"), F.explode("spans").alias("s"))
              .select("doc", (F.col("from") + F.col("s.start")).alias("start"), (F.col("from") + F.col("s.end")).alias("end")))
     plain = shared.where("not mixed").select("doc", "start", (F.col("start") + F.col("strings")).alias("end"))
-    spans = mixed.union(plain).groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    return mixed.union(plain)
+
+
+def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                            length: int = LENGTH) -> DataFrame:
+    """``(id, n_bytes, kept, removed)`` for each document.
+
+    ``removed`` lists the byte ranges covered by strings of ``length`` bytes that also
+    start anywhere else, in the same text too; ``kept`` holds the other bytes, which may
+    split a character. Matches never cross documents. A null text is empty. Repeated
+    rows are copies of each other and lose all their strings.
+    """
+    ship_package(docs.sparkSession)
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    texts = texts.withColumn("doc", F.xxhash64("id", "text"))
+    kind = texts.schema["id"].dataType.simpleString()
+    spans = repeated_runs(texts, length).groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     return (texts.join(spans, "doc", "left").select("id", F.octet_length("text").cast("long").alias("n_bytes"), "text", "spans")
             .mapInArrow(lambda b: _remove_batches(b, length, 2),
                         f"id {kind}, n_bytes long, kept binary, removed array<struct<start:long,end:long>>"))

@@ -48,7 +48,13 @@ def corpus():
             None, "", "", " \n", "one", "x" * 700, "ab" * 400]
 
 
-def test_repeated_strings_match_brute_force(spark, corpus):
+@pytest.mark.parametrize("large_group", [suffixes.LARGE_GROUP, 3, 1])
+def test_repeated_strings_match_brute_force(spark, corpus, monkeypatch, large_group):
+    """Also where groups of few segments count as large and are divided by longer pieces."""
+    monkeypatch.setattr(suffixes, "LARGE_GROUP", large_group)
+    rng = random.Random(8)
+    line = _text(rng, 30)[:195]                              # shared by texts that differ around it
+    corpus = [*corpus, *(f"{rng.choice('abc')}x{line}{rng.choice(['yz', 'yes', 'no'])} {_text(rng, 9)}" for _ in range(40))]
     coded = [(t or "").encode() for t in corpus]
     seen = Counter(b[i:i + 200] for b in coded for i in range(len(b) - 199))
     got = {r["id"]: r for r in suffixes.remove_repeated_strings(_frame(spark, corpus)).collect()}
