@@ -59,9 +59,9 @@ def _socket_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def network_word_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Socket lines to word counts per 5-second arrival interval, printed per batch."""
+    """Socket lines to word counts per 5-second arrival interval; each batch's counts are printed whole."""
     out = run_dir(spark, "network_word_count")
-    SW.run_window_word_counts(spark, _socket_lines(spark, folder), "arrived_at", out, 5)
+    SW.run_window_word_counts(spark, _socket_lines(spark, folder), "arrived_at", out, 5, preview=None)
     return SW.window_word_totals(spark, out)
 
 
@@ -119,9 +119,10 @@ def agent_event_word_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def word_count_per_event(spark: SparkSession, folder: str) -> DataFrame:
-    """Every occurrence of a word in the socket lines with its count so far."""
+    """Every occurrence of a word in the socket lines with its count so far, which each
+    batch also reports as it arrives."""
     out = run_dir(spark, "word_count_per_event")
-    SW.run_word_landing(spark, _socket_lines(spark, folder), out)
+    SW.run_counts_at_each_word(spark, _socket_lines(spark, folder), out)
     return SW.counts_at_each_word(spark, out)
 
 
@@ -138,8 +139,8 @@ def file_word_totals(spark: SparkSession, folder: str) -> DataFrame:
     out = run_dir(spark, "file_word_totals")
     for _ in range(2):
         tokens = W.words(txt_files(stream_table(spark, folder, "text_files")), ",")
-        SW.run_snapshot_counts(spark, tokens, "word", out)
-    return SW.latest_snapshot(spark, out, "word")
+        SW.run_cumulative_counts(spark, tokens, "word", out, whole=True, preview=None)
+    return SW.cumulative_totals(spark, out, "word")
 
 
 def running_sum(spark: SparkSession, folder: str) -> DataFrame:

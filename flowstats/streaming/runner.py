@@ -44,6 +44,19 @@ def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: list | N
     writer.parquet(f"{table}/batch_id={batch_id}")
 
 
+def print_rows(df: DataFrame, rows: int | None) -> None:
+    """Print the first ``rows`` rows, or all of them if ``rows`` is None.
+
+    A whole table is fetched one partition after another, so the driver never holds more.
+    """
+    if rows is not None:
+        df.show(rows, truncate=False)
+        return
+    print(*df.columns, sep="\t")
+    for row in df.toLocalIterator():
+        print(*row, sep="\t")
+
+
 def read_batches(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
     """All rows of a batch-keyed table (``batch_id`` included); empty if none landed."""
     columns = StructType(schema.fields + [StructField("batch_id", LongType())])
@@ -82,16 +95,16 @@ def merge_increments(spark: SparkSession, table: str, schema: StructType, value:
 
 
 def batches_to(table: str, build: Callable[[DataFrame, int], DataFrame],
-               show: int = 0) -> Callable[[DataFrame, int], None]:
+               show: int | None = 0) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing ``build(batch, id)`` to a batch-keyed table,
-    optionally printing the first ``show`` rows."""
+    and printing its first ``show`` rows, none by default and all if ``show`` is None."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             out = build(batch, batch_id)
             write_batch(out, table, batch_id)
-            if show:
-                out.show(show, truncate=False)
+            if show != 0:
+                print_rows(batch.sparkSession.read.schema(out.schema).parquet(f"{table}/batch_id={batch_id}"), show)
         finally:
             batch.unpersist()
     return handle

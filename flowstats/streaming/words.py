@@ -10,19 +10,25 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from flowstats.operators import ordered as O
 from flowstats.operators import words as W
 from flowstats.sources.tables import stream_text_files
-from flowstats.streaming.runner import batches_to, read_batches, run_available, write_batch
+from flowstats.streaming.runner import batches_to, print_rows, read_batches, run_available, write_batch
 
 # Sequence numbers summed together; one task orders the events of one range.
 SEQ_RANGE = 1_000_000
+# Batches whose word counts are read one by one before a snapshot adds them up.
+SNAPSHOT_EVERY = 20
 
 WINDOW_WORDS = StructType([StructField("window_end", TimestampType()), StructField("word", StringType()),
                            StructField("count", LongType())])
+WORD_COUNTS = StructType([StructField("word", StringType()), StructField("count", LongType())])
+COUNTED_WORDS = StructType([StructField("line_id", LongType()), StructField("word", StringType()),
+                            StructField("position", IntegerType()), StructField("reported", LongType())])
 
 
 def run_window_word_counts(spark: SparkSession, lines: DataFrame, ts: str, out: str, seconds: int = 5,
-                           sep: str = " ", preview: int = 20) -> None:
+                           sep: str = " ", preview: int | None = 20) -> None:
     """Land, per micro-batch, word counts per ``seconds``-long interval of ``ts`` and
-    print the batch's counts. ``lines`` is a stream with ``line`` and ``ts``."""
+    print the first ``preview`` of them, or all if it is None. ``lines`` is a stream
+    with ``line`` and ``ts``."""
     def build(batch: DataFrame, batch_id: int) -> DataFrame:
         return W.window_word_counts(W.words(batch, sep, keep=[ts]), ts, seconds)
 
@@ -75,39 +81,34 @@ def jdbc_window_totals(spark: SparkSession, url: str, table: str, properties: di
             .agg(F.sum("wordcount").cast("bigint").alias("wordcount")))
 
 
-def run_cumulative_counts(spark: SparkSession, tokens: DataFrame, key: str, out: str, preview: int = 20) -> None:
-    """Running totals per ``key`` kept in the query's checkpointed state store.
+def run_cumulative_counts(spark: SparkSession, tokens: DataFrame, key: str, out: str, whole: bool = False,
+                          preview: int | None = 20) -> None:
+    """Running totals per ``key`` kept in the query's checkpointed state; they never expire.
 
-    Update mode: after every micro-batch the keys it changed are landed with
-    their new totals (and printed); totals never expire.
+    After every micro-batch the keys it changed are printed with their new totals, or
+    with ``whole`` the full table: its first ``preview`` rows, all if ``preview`` is None.
+    Nothing but the state is stored; read it with ``cumulative_totals``.
     """
-    counts = tokens.groupBy(key).agg(F.count(F.lit(1)).alias("count"))
-    writer = counts.writeStream.outputMode("update").foreachBatch(
-        batches_to(f"{out}/updates", lambda batch, batch_id: batch, preview))
-    run_available(writer, f"{out}/checkpoint")
-
-
-def cumulative_totals(spark: SparkSession, out: str, key: str) -> DataFrame:
-    """The latest total of every key: the update from the last batch that changed it."""
-    schema = StructType([StructField(key, StringType()), StructField("count", LongType())])
-    updates = read_batches(spark, f"{out}/updates", schema)
-    return updates.groupBy(key).agg(F.max_by("count", "batch_id").cast("bigint").alias("count"))
-
+    def report(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            batch.write.format("noop").mode("overwrite").save()      # only partitions that are read update their state
+            if preview != 0:
+                print_rows(batch, preview)
+        finally:
+            batch.unpersist()
 
-def run_snapshot_counts(spark: SparkSession, tokens: DataFrame, key: str, out: str, preview: int = 20) -> None:
-    """Complete mode: after every micro-batch the full count table is landed as that
-    batch's snapshot and its head printed."""
     counts = tokens.groupBy(key).agg(F.count(F.lit(1)).alias("count"))
-    writer = counts.writeStream.outputMode("complete").foreachBatch(
-        batches_to(f"{out}/snapshots", lambda batch, batch_id: batch, preview))
-    run_available(writer, f"{out}/checkpoint")
+    run_available(counts.writeStream.outputMode("complete" if whole else "update").foreachBatch(report), f"{out}/checkpoint")
 
 
-def latest_snapshot(spark: SparkSession, out: str, key: str) -> DataFrame:
-    schema = StructType([StructField(key, StringType()), StructField("count", LongType())])
-    snaps = read_batches(spark, f"{out}/snapshots", schema)
-    last = snaps.select(F.max("batch_id")).scalar()
-    return snaps.where(F.col("batch_id") == last).select(key, F.col("count").cast("bigint"))
+def cumulative_totals(spark: SparkSession, out: str, key: str) -> DataFrame:
+    """Every key's total as of the last finished micro-batch, read from the query's state."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{out}/checkpoint/state")
+    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        return spark.createDataFrame([], StructType([StructField(key, StringType()), StructField("count", LongType())]))
+    state = spark.read.format("statestore").load(f"{out}/checkpoint")
+    return state.select(F.col(f"key.{key}").alias(key), F.col("value.count").cast("bigint").alias("count"))
 
 
 def run_running_sum(spark: SparkSession, numbers: DataFrame, out: str, width: int = SEQ_RANGE) -> None:
@@ -172,16 +173,50 @@ def ingested_lines(spark: SparkSession, out: str) -> DataFrame:
     return read_batches(spark, f"{out}/lines", schema).select("path", "line")
 
 
-def run_word_landing(spark: SparkSession, lines: DataFrame, out: str) -> None:
-    """Land every micro-batch's words with their line and position."""
-    run_available(lines.writeStream.foreachBatch(batches_to(
-        f"{out}/words", lambda batch, batch_id: W.positioned_words(batch, " ", ["line_id"]))), f"{out}/checkpoint")
+def _counts_before(spark: SparkSession, out: str, batch_id: int) -> DataFrame:
+    """Each word's occurrences in the batches before ``batch_id``.
+
+    Every ``SNAPSHOT_EVERY`` batches the counts so far are added up in a snapshot, so at
+    most that many batches are read. A repeated batch writes the same snapshot again.
+    """
+    def counts(first: int, end: int) -> DataFrame:
+        snapshot = read_batches(spark, f"{out}/snapshots", WORD_COUNTS).where(F.col("batch_id") == first)
+        later = read_batches(spark, f"{out}/counts", WORD_COUNTS).where((F.col("batch_id") >= first) & (F.col("batch_id") < end))
+        return snapshot.union(later).groupBy("word").agg(F.sum("count").alias("count"))
+
+    first = batch_id - batch_id % SNAPSHOT_EVERY
+    if first == batch_id > 0:
+        write_batch(counts(first - SNAPSHOT_EVERY, first), f"{out}/snapshots", first)
+    return counts(first, batch_id)
+
+
+def run_counts_at_each_word(spark: SparkSession, lines: DataFrame, out: str) -> None:
+    """Land every word with its line, its position and ``reported``, its count at that moment.
+
+    The count covers all earlier batches and, in order of line and position, the words
+    before it in its own. It is landed with the batch, and goes on after a restart.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        counted = O.running_count(W.positioned_words(batch, " ", ["line_id"]), "word", ["line_id", "position"])
+        before = _counts_before(spark, out, batch_id)
+        write_batch(counted.join(before, "word", "left").select(
+            "line_id", "word", "position", (F.col("running_count") + F.coalesce("count", F.lit(0))).alias("reported")),
+            f"{out}/words", batch_id)
+        landed = read_batches(spark, f"{out}/words", COUNTED_WORDS).where(F.col("batch_id") == batch_id)
+        write_batch(landed.groupBy("word").agg(F.count(F.lit(1)).alias("count")), f"{out}/counts", batch_id)
+
+    run_available(lines.writeStream.foreachBatch(handle), f"{out}/checkpoint")
+
+
+def reported_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Every landed word with the count reported when it arrived."""
+    return read_batches(spark, f"{out}/words", COUNTED_WORDS)
 
 
 def counts_at_each_word(spark: SparkSession, out: str) -> DataFrame:
-    """Every landed word with its count so far, in order of line and position."""
-    schema = StructType([StructField("line_id", LongType()), StructField("word", StringType()),
-                         StructField("position", IntegerType())])
-    landed = read_batches(spark, f"{out}/words", schema)
-    return O.running_count(landed, "word", ["line_id", "position"]).select(
+    """Every landed word with its count so far in order of line and position.
+
+    Differs from the reported counts only where lines arrived out of order.
+    """
+    return O.running_count(reported_counts(spark, out), "word", ["line_id", "position"]).select(
         "line_id", "position", "word", "running_count")

@@ -45,14 +45,46 @@ def test_window_counts_over_two_landings_and_a_restart(spark):
     assert got == {(5, "a"): 2, (5, "b"): 2, (5, "c"): 1, (5, ""): 1}
 
 
-def test_cumulative_counts_carry_over(spark):
+def test_whole_batches_are_printed(spark, capsys):
     out, land = _run_dir(), _run_dir()
+    _land(spark, _socket(spark, [(i, T0, f"w{i}") for i in range(50)]), land, 0)
+    SW.run_window_word_counts(spark, stream_folder(spark, land, "socket_lines", 1), "arrived_at", out, preview=None)
+    printed = capsys.readouterr().out.splitlines()
+    assert {line.split("\t")[1] for line in printed if "\tw" in line} == {"word", *(f"w{i}" for i in range(50))}
+
+
+@pytest.mark.parametrize("snapshot_every", [20, 2])
+def test_each_batch_reports_counts_that_go_on_after_a_restart(spark, monkeypatch, snapshot_every):
+    monkeypatch.setattr(SW, "SNAPSHOT_EVERY", snapshot_every)
+    out, land = _run_dir(), _run_dir()
+    lines = ["a b a", "", "b a", "c  a", "a"]
+    for i in (0, 1, 2, 4, 3):                                # the last two arrive out of order
+        _land(spark, _socket(spark, [(i, T0, lines[i])]), land, len(os.listdir(land)))
+        SW.run_counts_at_each_word(spark, stream_folder(spark, land, "socket_lines", 1), out)
+
+    def counts(order):
+        seen, expected = {}, set()
+        for i in order:
+            for position, word in enumerate(lines[i].split(" "), 1):
+                seen[word] = seen.get(word, 0) + 1
+                expected.add((i, position, word, seen[word]))
+        return expected
+
+    reported = SW.reported_counts(spark, out).select("line_id", "position", "word", "reported")
+    assert set(map(tuple, reported.collect())) == counts((0, 1, 2, 4, 3))
+    assert set(map(tuple, SW.counts_at_each_word(spark, out).collect())) == counts(range(5))
+
+
+@pytest.mark.parametrize("whole", [False, True])
+def test_cumulative_counts_carry_over(spark, whole):
+    out, land = _run_dir(), _run_dir()
+    assert SW.cumulative_totals(spark, out, "word").count() == 0
     from flowstats.operators import words as W
     _land(spark, _socket(spark, [(0, T0, "a b a")]), land, 0)
-    SW.run_cumulative_counts(spark, W.words(stream_folder(spark, land, "socket_lines", 1)), "word", out, 0)
+    SW.run_cumulative_counts(spark, W.words(stream_folder(spark, land, "socket_lines", 1)), "word", out, whole, 1 if whole else 0)
     first = {r["word"]: r["count"] for r in SW.cumulative_totals(spark, out, "word").collect()}
     _land(spark, _socket(spark, [(1, T0, "b c")]), land, 1)
-    SW.run_cumulative_counts(spark, W.words(stream_folder(spark, land, "socket_lines", 1)), "word", out, 0)
+    SW.run_cumulative_counts(spark, W.words(stream_folder(spark, land, "socket_lines", 1)), "word", out, whole, 1 if whole else 0)
     second = {r["word"]: r["count"] for r in SW.cumulative_totals(spark, out, "word").collect()}
     assert first == {"a": 2, "b": 1}
     assert second == {"a": 2, "b": 2, "c": 1}

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from flowstats.operators import ordered as O
 from flowstats.operators import words as W
+from flowstats.plans import streams
 from flowstats.plans import text as P
 from tests.conftest import assert_same_rows, compare_with_sql
 
@@ -52,6 +53,7 @@ def test_matches_reference_sql(spark, odd_dir, name):
 def test_batch_forms_match_reference_sql(spark, odd_dir):
     compare_with_sql(spark, odd_dir, P.socket_word_counts, P.NETWORK_WORD_COUNT_SQL)
     compare_with_sql(spark, odd_dir, P.file_word_totals_batch, P.FILE_WORD_TOTALS_SQL)
+    compare_with_sql(spark, odd_dir, streams.file_word_totals, P.FILE_WORD_TOTALS_SQL)
     compare_with_sql(spark, odd_dir, P.blacklist_filter_batch, P.BLACKLIST_FILTER_SQL)
 
 
