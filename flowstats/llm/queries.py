@@ -95,8 +95,11 @@ def section_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data and credentials in every document."""
     found = find_personal_data(table(spark, folder, "documents"))
-    counts = [F.size(F.filter("fixed", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
-              for k, name in enumerate(KINDS[:4])]
+
+    def count(kind: int) -> Column:
+        return F.size(F.filter("fixed", lambda span: span["kind"] == kind)).cast("long")
+
+    counts = [count(k).alias(f"n_{name}") for k, name in enumerate(KINDS[:4])]
     return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(written(F.col("fixed")).cast("binary"), 256).alias("base_sha256"),
                         written(F.col("spans")).alias("spans"))
 

@@ -17,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import without_near_duplicates
-from flowstats.llm import decontaminate, minhash, packing, personal, preferences, quality, suffixes, token_counts
+from flowstats.llm import decontaminate, minhash, packing, personal, preferences, quality, queries, suffixes, token_counts
 from flowstats.llm.blocks import blocks
 from flowstats.llm.components import connected
 from flowstats.llm.decontaminate import find_benchmark_items
@@ -240,6 +240,15 @@ def test_common_numbers_keep_their_part_in_the_training_sample(spark, monkeypatc
     assert all([(s["start"], s["end"]) for s in r["spans"]] == [(9, 27)] for r in rows)
 
 
+def test_spans_are_counted_by_kind(spark, tmp_path):
+    """The addresses and numbers are made up for the test."""
+    texts = ["ann@mail.example bob@mail.example 10.0.0.1 +1 202 555 0100", "4111 1111 1111 1111", "10.0.0.1 10.0.0.2 10.0.0.3", None]
+    _frame(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {r["doc_id"]: r for r in queries.personal_data_spans(spark, str(tmp_path)).collect()}
+    assert [[rows[i][f"n_{kind}"] for kind in ("email", "ip", "card", "phone")] for i in range(4)] == [
+        [2, 1, 0, 1], [0, 0, 1, 0], [0, 3, 0, 0], [0, 0, 0, 0]]
+
+
 def test_repeated_lines_stay_once(spark):
     texts = ["a\nb\nc\nd", "x\na\nb\nc\nd\ny", "a\nb", None, "", "\n\n\n\n", "p\np\np\np\np", "a\nb\nc\nd"]
     docs = _frame(spark, texts).withColumn("n_lines", F.lit("mine"))
