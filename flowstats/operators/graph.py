@@ -52,37 +52,39 @@ def item_rank(weights: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
     """Stationary distribution of a walk that follows ``weight(a, b)`` with
     probability ``damping`` and jumps to a uniformly random item otherwise.
 
-    Power iteration: rank'(b) = (1 - damping) / N + damping * sum_a rank(a) * weight(a, b).
+    The ranks solve rank(b) = (1 - damping) / N + damping * sum_a rank(a) * weight(a, b).
     Rows of ``weights`` sum to one and every item has a self cell, so no rank is
     lost and every item receives some. The walk without jumps is reversible with
     stationary distribution proportional to the row totals, which is the starting
-    vector. Every ``check_every`` iterations the state is written to the shared
-    folder, and iteration stops once no rank moves by more than ``tolerance``
-    relative to its value.
+    vector. Reversible also means that all its eigenvalues are real, so Chebyshev's
+    method applies: each step goes beyond the plain one by a known factor, seen from the
+    state before, and a third of the steps of a power iteration are enough. Every ``check_every``
+    iterations the state is written to the shared folder, and iteration stops once no
+    rank moves by more than ``tolerance`` relative to its value.
     """
     spark = weights.sparkSession
     cells = cut_lineage(spark, weights.select("item_a", "item_b", "weight", "row_total"), "rank_cells")
     rows = cells.select("item_a", "row_total").distinct()
     n = rows.count()
     grand = rows.select(F.sum("row_total")).first()[0]
-    rank = cut_lineage(spark, rows.select(F.col("item_a").alias("item_id"),
-                                          (F.col("row_total") / F.lit(float(grand or 1))).alias("rank")), "rank_state")
+    start = F.col("row_total") / F.lit(float(grand or 1))
+    rank = cut_lineage(spark, rows.select(F.col("item_a").alias("item_id"), start.alias("rank"), start.alias("before")), "rank_state")
     if not n:
-        return rank
+        return rank.select("item_id", "rank")
     step = cells.select("item_a", "item_b", "weight")
+    beyond = 1.0
     for i in range(1, max_iterations + 1):
-        new = (step.join(rank.withColumnRenamed("item_id", "item_a"), "item_a")
-               .groupBy(F.col("item_b").alias("item_id"))
-               .agg((F.lit((1 - damping) / n) + F.lit(damping) * F.sum(F.col("rank") * F.col("weight")))
-                    .alias("rank")))
+        own = F.col("item_a") == F.col("item_b")
+        plain = F.lit((1 - damping) / n) + F.lit(damping) * F.sum(F.col("rank") * F.col("weight"))
+        before = F.max(F.when(own, F.col("before")))
+        rank = (step.join(rank.withColumnRenamed("item_id", "item_a"), "item_a")
+                .groupBy(F.col("item_b").alias("item_id"))
+                .agg((before + F.lit(beyond) * (plain - before)).alias("rank"), F.max(F.when(own, F.col("rank"))).alias("before")))
+        beyond = 1 / (1 - damping ** 2 * beyond / (2 if i == 1 else 4))
         if i % check_every:
-            # A state that the next one is compared with is written down too.
-            rank = new if (i + 1) % check_every else cut_lineage(spark, new, "rank_state")
             continue
-        new = cut_lineage(spark, new, "rank_state")
-        moved = (new.join(rank.withColumnRenamed("rank", "old"), "item_id")
-                 .select(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0])
-        rank = new
+        rank = cut_lineage(spark, rank, "rank_state")
+        moved = rank.select(F.max(F.abs(F.col("rank") - F.col("before")) / F.abs("rank"))).first()[0]
         if moved is None or moved <= tolerance:
             break
     else:

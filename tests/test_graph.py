@@ -45,6 +45,13 @@ def test_ranks_solve_the_walk(spark, ratings):
     assert [found[i] for i in items] == pytest.approx(expected.tolist(), rel=1e-6)
 
 
+def test_ranks_settle_within_forty_steps(spark, ratings):
+    """Also where parts of the graph are not connected, so that plain steps settle slowly."""
+    weights = C.normalise_rows(C.cooccurrence(C.item_pairs(_frame(spark, ratings))))
+    ranks = [r["rank"] for r in graph.item_rank(weights, max_iterations=40).collect()]
+    assert sum(ranks) == pytest.approx(1, rel=1e-9)
+
+
 def test_few_raters_are_counted_exactly(spark, ratings):
     found = {r["item_id"]: r["raters_estimate"] for r in graph.distinct_raters_approx(_frame(spark, ratings + ratings[:9])).collect()}
     assert found == {item: sum(i == item for _, i, _ in ratings) for _, item, _ in ratings}
