@@ -6,6 +6,7 @@ import os
 import random
 import tempfile
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -15,7 +16,7 @@ from flowstats.streaming import clickstream as SC
 from flowstats.streaming import messages as SM
 from flowstats.streaming import quotes as SQ
 from flowstats.streaming import words as SW
-from flowstats.streaming.runner import merge_increments, read_increments, write_batch
+from flowstats.streaming.runner import merge_increments, packed_lines, print_rows, read_increments, write_batch
 
 
 def _run_dir():
@@ -201,3 +202,15 @@ def test_jdbc_stores_words_unchanged(spark):
                                      "word_counts", 5, props)
     got = {r["word"]: r["wordcount"] for r in SW.jdbc_window_totals(spark, url, "word_counts", props).collect()}
     assert got == {"it's": 1, "a\ttab": 1, '"q"': 1, "café": 2}
+
+
+def test_whole_tables_are_printed_from_compressed_lines(spark, capsys):
+    ends = "timestamp_seconds(1741000000 + id div 100 * 5)"
+    counts = spark.range(5000).selectExpr(f"{ends} AS window_end", "if(id = 7, null, concat('wörd', id % 50)) AS word", "id % 9 AS count")
+    print_rows(counts, None)
+    expected = [f"{r[0]}\t{r[1]}\t{r[2]}" for r in counts.selectExpr("cast(window_end AS string)", "word", "count").collect()]
+    printed = capsys.readouterr().out.splitlines()
+    assert printed[0] == "window_end\tword\tcount" and printed[1:] == expected
+    table = pa.table({c: [line.split("\t")[i] for line in expected] for i, c in enumerate(counts.columns)})
+    packed = [p for batch in packed_lines(iter(table.to_batches())) for p in batch["lines"].to_pylist()]
+    assert sum(map(len, packed)) < sum(map(len, expected)) / 4
