@@ -90,3 +90,10 @@ def test_approximate_visitors_are_close(spark, odd_dir):
 @pytest.mark.parametrize("name", ["referrer_session_paths", "next_course_moves", "stream_lag_profile"])
 def test_session_and_lag_jobs_match_reference_sql(spark, small_dir, name):
     assert len(compare_with_sql(spark, small_dir, getattr(P, name), getattr(P, name.upper() + "_SQL")))
+
+
+def test_course_scores_are_not_shuffled(spark, small_dir):
+    """No step joins, sums or moves the course scores after the tasks have made them."""
+    plan = P.course_cf_from_clicks(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    after, made, _ = plan.partition("MapInArrow")
+    assert made and not any(step in after for step in ("Join", "Aggregate", "Repartition", "Sort"))
