@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from flowstats.operators import neighbours
+from flowstats.operators import neighbours, products
 from flowstats.operators import ratings as R
 from flowstats.operators import recommend as C
 from flowstats.plans import recommender as P
@@ -158,6 +158,39 @@ def test_score_export_reads_back(spark, small_dir):
     assert all(line == f"{k}\t{s}" for k, s, line in zip(out["key_text"], out["score_text"], out["line"]))
 
 
+@pytest.mark.parametrize("name", ["item_cf_scores", "mean_filled_scores", "partial_scores"])
+def test_products_are_not_shuffled(spark, small_dir, name):
+    """Nothing joins, sums or moves the rows that the tasks make from their block of the matrix."""
+    plan = getattr(P, name)(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    after, made, _ = plan.partition("MapInArrow")
+    assert made and not any(step in after for step in ("Join", "Aggregate", "Repartition", "Sort"))
+
+
+def test_scores_from_several_blocks(spark, odd_dir, monkeypatch):
+    """A matrix in many small blocks, and users taken one at a time, give the same rows."""
+    monkeypatch.setattr(products, "BLOCK_CELLS", 2_000)
+    monkeypatch.setattr(products, "PRODUCTS_AT_ONCE", 1)
+    for name in ("mean_filled_scores", "top_unseen_recommendations", "partial_scores"):
+        compare_with_sql(spark, odd_dir, getattr(P, name), getattr(P, f"{name.upper()}_SQL"))
+
+
+def test_few_scores_are_ranked(small_ratings):
+    """Only items that can be among a user's best unseen ones leave the tasks."""
+    few = C.item_cf_scores(small_ratings, unseen=1)
+    assert few.join(small_ratings, ["user_id", "item_id"]).count() == 0
+    assert few.count() == 5 and C.top_unseen(few, small_ratings, 1).count() == 5
+
+
+def test_exported_scores_come_in_order(spark, small_dir, monkeypatch):
+    """Scores are written as they are made, and the keys still ascend from file to file."""
+    monkeypatch.setattr(products, "RATINGS_A_TASK", 100)
+    out = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "scores")
+    write_stage(P.item_cf_scores(spark, small_dir), out, "scores", in_order=True)
+    files = sorted(glob.glob(f"{out}/part-*"))
+    keys = [line.split("\t")[0].encode() for name in files for line in open(name, encoding="utf-8").read().splitlines()]
+    assert len(files) > 1 and keys == sorted(set(keys))
+
+
 def test_holdout_evaluation(spark, small_dir):
     got = compare_with_sql(spark, small_dir, P.recommendation_holdout_eval, P.RECOMMENDATION_HOLDOUT_EVAL_SQL)
     assert got["covered"][0] > 0
