@@ -8,8 +8,8 @@ hierarchy of processes, which is only opened where it can still bring an early
 point, so a shingle repeated a thousand times costs about as much as one.
 
 Signatures are cut into bands, and texts that share a band are compared exactly. Texts of
-one template can share bands by the thousand; there, further slots split a band into ever
-smaller groups, and each text meets one lead text a group and all texts of a small one.
+one template can share bands by the thousand. One lead text a band links most of them; those
+that it leaves in other classes are then held against the whole band, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -18,11 +18,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowstats.llm.blocks import Block, blocks, mix, ragged, windows
 from flowstats.llm.components import connected
+from flowstats.operators.sketch import keep_likely
 from flowstats.operators.skew import hot_keys, salted_join
 from flowstats.session import cut_lineage, ship_package
 
@@ -31,10 +32,11 @@ SIMILARITY = 0.8
 # A pair at the threshold misses all 25 bands of 5 slots once in 20,000 times.
 BANDS, BAND_SLOTS = 25, 5
 SLOTS = BANDS * BAND_SLOTS
-# A crowded band is split by this many further slots at a time, until its groups are
-# small enough to compare all their texts.
-STEP_SLOTS, STEPS = 2, 12
+# Bands of up to this many texts are compared pair by pair, larger ones in blocks: so many
+# texts are held while so many others pass by.
 SMALL_GROUP = 16
+HELD, PASSING = 256, 4096
+MATCHES_AT_ONCE = 1 << 22
 SIGNED_AT_ONCE = 1024
 _TICK = float(1 << 32)                     # time is counted in these parts, so sums are exact
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -157,13 +159,10 @@ def _sign_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         # However short, a document takes about SLOTS * (log(SLOTS) + 8) points, so their number is bounded.
         for block in blocks(batch.column("text"), most=SIGNED_AT_ONCE):
             document, shingle, count = shingle_counts(block)
-            signature = signatures(len(block), document, shingle, count)
-            keys = band_keys(signature)
+            keys = band_keys(signatures(len(block), document, shingle, count))
             rows = batch.slice(block.first, len(block))
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(block) + 1) * BANDS, pa.int32()), pa.array(keys.reshape(-1)))
-            short = (mix(signature.astype(np.uint64)) >> np.uint64(56)).astype(np.uint8)    # one byte a slot
-            slots = pa.array([row.tobytes() for row in short], pa.binary())
-            yield pa.RecordBatch.from_arrays([rows.column("id"), rows.column("same"), lists, slots], ["id", "same", "bands", "slots"])
+            yield pa.RecordBatch.from_arrays([rows.column("id"), rows.column("same"), lists], ["id", "same", "bands"])
 
 
 def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,6 +184,82 @@ def _compare_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(similar)], ["a", "b", "similarity"])
 
 
+class _Held:
+    """Texts of a band that others are compared with: their members in order, and whose they are."""
+
+    def __init__(self, rows: pa.Table):
+        rows = rows.combine_chunks()
+        self.ids, self.kind = (pa.concat_arrays(rows[c].chunks) for c in ("id", "kind"))
+        members = pa.concat_arrays(rows["members"].chunks)
+        self.kind, self.size = self.kind.to_numpy(), np.diff(members.offsets.to_numpy())
+        flat = members.flatten().to_numpy()
+        order = np.argsort(flat, kind="stable")
+        self.member, self.owner = flat[order], np.repeat(np.arange(len(self.size)), self.size)[order]
+
+    def links(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """Similar texts of other classes: for each held text, one of each class in a part of the batch."""
+        members, kind = batch["members"], batch["kind"].to_numpy()
+        size, flat, n = np.diff(members.offsets.to_numpy()), members.flatten().to_numpy(), len(self.size)
+        low = np.searchsorted(self.member, flat)
+        found = np.searchsorted(self.member, flat, "right") - low
+        ends = np.append(0, np.cumsum(size))
+        upto = np.append(0, np.cumsum(found))[ends]
+        first = 0
+        while first < len(size):
+            last = max(first + 1, int(np.searchsorted(upto, upto[first] + MATCHES_AT_ONCE, "right")) - 1)
+            last = min(last, first + MATCHES_AT_ONCE // n)
+            part = slice(ends[first], ends[last])
+            text = np.repeat(np.arange(last - first), size[first:last])
+            shared = np.bincount(np.repeat(text, found[part]) * n + self.owner[ragged(low[part], found[part])],
+                                 minlength=(last - first) * n).reshape(-1, n)
+            either = size[first:last, None] + self.size - shared
+            a, b = np.nonzero((shared >= SIMILARITY * either) & (shared > 0) & (kind[first:last, None] != self.kind))
+            _, one = np.unique(np.stack([kind[first + a], b]), axis=1, return_index=True)
+            yield pa.RecordBatch.from_arrays([batch["id"].take(pa.array(first + a[one])), self.ids.take(pa.array(b[one]))], ["a", "b"])
+            first = last
+
+
+def _crowd_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links in each block of a band. Its rows follow one another, those to hold first."""
+    block, rows, held = None, [], None
+    for batch in batches:
+        keys = np.stack([batch[c].to_numpy() for c in ("band", "row", "column", "passing")])
+        starts = np.flatnonzero(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)))
+        for start, end in zip(starts, np.append(starts[1:], batch.num_rows), strict=True):
+            *key, passing = keys[:, start].tolist()
+            if key != block:
+                block, rows, held = key, [], None
+            if not passing:
+                rows.append(batch.slice(start, end - start))
+            elif rows:
+                held = held or _Held(pa.Table.from_batches(rows))
+                yield from held.links(batch.slice(start, end - start))
+
+
+def _crowd_links(crowd: DataFrame, sets: DataFrame, kind: str) -> DataFrame:
+    """Links ``(a, b)`` between the classes of each band of ``crowd(band, id, class, n, most, main)``.
+
+    ``main`` is the band's largest class, with ``most`` of its ``n`` texts. Every text of
+    another class is held against all texts of the band, so no two classes are left out.
+    """
+    def blocks_of(count: Column, size: int) -> Column:
+        return F.ceil(count / size).cast("int")
+
+    def dealt(count: Column) -> Column:
+        return F.array(F.pmod(F.xxhash64("id", "band"), count).cast("int"))
+
+    def each(count: Column) -> Column:
+        return F.sequence(F.lit(0), count - 1)
+
+    down, across = blocks_of(F.col("n") - F.col("most"), HELD), blocks_of(F.col("n"), PASSING)
+    texts = crowd.join(sets, "id").withColumn("kind", F.xxhash64("class"))
+    held = texts.where("class != main").select("*", dealt(down).alias("rows"), each(across).alias("columns"), F.lit(0).alias("passing"))
+    passing = texts.select("*", each(down).alias("rows"), dealt(across).alias("columns"), F.lit(1).alias("passing"))
+    rows = held.union(passing).withColumn("row", F.explode("rows")).withColumn("column", F.explode("columns"))
+    return rows.select("band", "row", "column", "passing", "id", "kind", "members").repartition("band", "row", "column").sortWithinPartitions(
+        "band", "row", "column", "passing").mapInArrow(_crowd_batches, f"a {kind}, b {kind}")
+
+
 def _classes(ids: DataFrame, links: DataFrame) -> DataFrame:
     """``ids`` with the least id that the links connect each to."""
     return ids.join(connected(links), "id", "left").select("id", *[c for c in ids.columns if c != "id"],
@@ -200,11 +275,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     null and empty ones included. A null id gives a null class. ``copies`` is the
     number of rows with the very same text.
 
-    Equal texts are linked through their least id and take no further part. In a band
-    shared by many texts each is first compared with the one that meets the most others
-    in all bands. A band that still holds several classes is split by further slots, and
-    the same is done in each part, down to parts that are small enough to compare every
-    text with those of other classes. So the comparisons grow with the texts, not their pairs.
+    Equal texts are linked through their least id and take no further part. In each band
+    all texts are first compared with the one that meets the most others in all bands.
+    Where the rest of a band still falls into several classes, its texts are compared with
+    all those of other classes: in pairs if they are few, else block by block in the tasks.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -213,7 +287,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     kind = plain.schema["id"].dataType.simpleString()
     same = F.struct(F.xxhash64("text").alias("x"), F.xxhash64("text", F.lit(1)).alias("y"))
     signed = cut_lineage(spark, plain.withColumn("same", same).mapInArrow(
-        _sign_batches, f"id {kind}, same struct<x:long,y:long>, bands array<long>, slots binary"), "minhash")
+        _sign_batches, f"id {kind}, same struct<x:long,y:long>, bands array<long>"), "minhash")
 
     groups = signed.groupBy("same").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))
     # Rows equal in id and text are dropped before the bands multiply them.
@@ -221,7 +295,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     crowded = firsts.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = cut_lineage(spark, firsts.join(crowded, "band"), "minhash")
 
-    sets = cut_lineage(spark, plain.join(members.select("id").distinct(), "id").mapInArrow(
+    wanted = cut_lineage(spark, members.select("id").distinct(), "minhash")
+    sets = cut_lineage(spark, keep_likely(plain, wanted, "id").join(wanted, "id").mapInArrow(
         _set_batches, f"id {kind}, members array<int>").groupBy("id").agg(F.max("members").alias("members")), "minhash")
     company = members.groupBy("id").agg(F.sum("n").alias("company"))
     members = cut_lineage(spark, members.join(company, "id").drop("n"), "minhash")
@@ -235,29 +310,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return cut_lineage(spark, paired.select("a", "b", "members_a", "members_b").mapInArrow(
             _compare_batches, f"a {kind}, b {kind}, similarity double").where(F.col("similarity") >= SIMILARITY).select("a", "b"), "minhash")
 
-    leads = members.groupBy("band").agg(first_lead)
-    links = links_among(members.join(leads, "band").where("id != lead.id").select(F.col("id").alias("a"), F.col("lead.id").alias("b")))
-    placed = cut_lineage(spark, _classes(members, links), "minhash")
-
-    def mixed(rows: DataFrame, key: str) -> DataFrame:
-        """Keys held by several classes, with their lead and the number of their rows."""
-        return rows.groupBy(key).agg(F.min("class").alias("p"), F.max("class").alias("q"), F.count(F.lit(1)).alias("n"),
-                                     F.min(F.struct(F.xxhash64("id", key).alias("draw"), "id", "class")).alias("lead")).where("p != q").drop("p", "q")
-
-    # A band is split by the slots that follow its own, the first slot after the last.
-    start = (F.col("band").bitwiseAND(31).cast("int") + 1) * BAND_SLOTS + 1
-    steps = F.transform(F.sequence(F.lit(0), F.lit(STEPS)), lambda k: F.struct(
-        k.alias("step"), F.xxhash64("band", F.substring(F.concat("slots", "slots"), start, k * STEP_SLOTS)).alias("part")))
-    crowd = placed.join(mixed(placed, "band").select("band"), "band")
-    slots = signed.join(crowd.select("id").distinct(), "id").groupBy("id").agg(F.min("slots").alias("slots"))
-    parts = crowd.join(slots, "id").select("id", "class", "band", F.inline(steps))
-    parts = cut_lineage(spark, parts, "minhash")
-    parts = cut_lineage(spark, parts.join(mixed(parts, "part"), "part"), "minhash")
-    led = parts.where("step > 0 and class != lead.class").select(F.col("id").alias("a"), F.col("lead.id").alias("b"))
-    small = parts.where(F.col("n") <= SMALL_GROUP).groupBy("id", "class", "band").agg(F.min(F.struct("step", "part"))["part"].alias("part"))
-    sides = [small.select("part", F.col("id").alias(x), F.col("class").alias(f"class_{x}")) for x in "ab"]
-    near = sides[0].join(sides[1], "part").where("class_a < class_b").select("a", "b")
-    links = links.union(links_among(led.union(near)))
+    leads = members.groupBy("band").agg(first_lead).select("band", F.col("lead.id").alias("lead"))
+    led = cut_lineage(spark, members.join(leads, "band").where("id != lead").select("band", "id", "lead"), "minhash")
+    links = links_among(led.select(F.col("id").alias("a"), F.col("lead").alias("b")))
+
+    # All but the leads, which have met every text of their band.
+    rest = cut_lineage(spark, _classes(led.select("band", "id"), links), "minhash")
+    sizes = rest.groupBy("band", "class").agg(F.count(F.lit(1)).alias("size")).groupBy("band").agg(
+        F.sum("size").alias("n"), F.max(F.struct("size", "class")).alias("largest")).where("n > largest.size")
+    mixed = cut_lineage(spark, rest.join(sizes.select("band", "n", F.col("largest.size").alias("most"), F.col("largest.class").alias("main")), "band"), "minhash")
+    small = mixed.where(F.col("n") <= SMALL_GROUP)
+    sides = [small.select("band", F.col("id").alias(x), F.col("class").alias(f"class_{x}")) for x in "ab"]
+    near = sides[0].join(sides[1], "band").where("class_a < class_b").select("a", "b")
+    crowd = cut_lineage(spark, _crowd_links(mixed.where(F.col("n") > SMALL_GROUP), sets, kind), "minhash")
+    links = links.union(links_among(near)).union(crowd)
 
     alike = signed.select("id", "same").join(groups, "same").select("id", "first", "copies")
     classes = connected(links.union(alike.where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))))

@@ -24,6 +24,7 @@ from flowstats.llm.decontaminate import find_benchmark_items
 from flowstats.llm.language import ByteTagger, identify_language, train_tagger
 from flowstats.llm.lines import remove_repeated_lines
 from flowstats.llm.tokens import WordEncoder
+from flowstats.operators.sketch import keep_likely
 
 WORDS = [f"{a}{b}" for a in "bcdfglmnprst" for b in ("a", "e", "io", "urn", "é")]
 
@@ -123,6 +124,33 @@ def test_close_pairs_are_found_among_texts_of_one_template(spark, monkeypatch):
     assert pairs < 600 * 60, "comparisons grow with texts, not with their 179,700 pairs"
 
 
+def test_no_link_is_lost_in_a_crowd(spark, monkeypatch):
+    """Texts that each differ from one template in a few places: some are only similar to a few
+    others. Small blocks make the crowd span many of them."""
+    monkeypatch.setattr(minhash, "HELD", 8)
+    monkeypatch.setattr(minhash, "PASSING", 100)
+    rng = random.Random(12)
+    template, texts = [_text(rng, 2).replace(" ", "") for _ in range(200)], []
+    for _ in range(400):
+        places = set(rng.sample(range(200), rng.choice([3, 4, 5])))
+        texts.append([_text(rng, 3).replace(" ", "") if i in places else w for i, w in enumerate(template)])
+    bags = [{tuple(t[i:i + 5]) for i in range(196)} for t in texts]
+    label = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if label[a] != label[b] and len(bags[a] & bags[b]) >= 0.8 * len(bags[a] | bags[b]):
+                label = [min(label[a], label[b]) if x in (label[a], label[b]) else x for x in label]
+    got = {r["id"]: r["class"] for r in minhash.near_duplicates(_frame(spark, [" ".join(t) for t in texts])).collect()}
+    assert got == dict(enumerate(label))
+
+
+def test_likely_rows_hold_all_wanted(spark):
+    rows, keys = spark.range(40_000), spark.range(0, 40_000, 20)
+    kept = {r["id"] for r in keep_likely(rows, keys, "id").collect()}
+    assert kept >= set(range(0, 40_000, 20)) and len(kept) < 2_000 + 38_000 / 20
+    assert keep_likely(rows, keys.limit(0), "id").count() == 0
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = random.Random(8)
     errors = []
