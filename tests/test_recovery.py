@@ -175,6 +175,24 @@ def test_text_files_are_read_once_and_archived(spark):
     assert left == ["b.TXT", "c.txt1", "last.txt"]           # the last batch's files move with the next batch
 
 
+def test_many_folders_are_listed_in_few_tasks(spark, monkeypatch):
+    root, out = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    for i in range(60):
+        os.makedirs(os.path.join(root, str(i)))
+        with open(os.path.join(root, str(i), "a.txt"), "w") as file:
+            file.write(f"line {i}\n")
+    queries, run = [], SW.run_available
+    monkeypatch.setattr(SW, "run_available", lambda *given: queries.append(run(*given)))
+    before = spark.conf.get(SW.LISTING_TASKS)
+    SW.run_text_ingest(spark, root, out)
+    assert spark.conf.get(SW.LISTING_TASKS) == before
+    assert SW.ingested_lines(spark, out).distinct().count() == 60
+    status = spark.sparkContext.statusTracker()
+    stages = [status.getStageInfo(s) for job in status.getJobIdsForGroup(str(queries[0].runId)) for s in status.getJobInfo(job).stageIds]
+    tasks = [stage.numTasks for stage in stages if stage]
+    assert 0 < max(tasks) <= SW.LISTINGS_A_CORE * spark.sparkContext.defaultParallelism
+
+
 def test_archive_and_reloaded_stages_agree_with_sql(spark, odd_dir, small_dir):
     compare_with_sql(spark, odd_dir, streams.click_archive, clickstream.ACCESS_LOG_SQL + streams.CLICK_ARCHIVE_SQL)
     compare_with_sql(spark, small_dir, recommender.reload_stage_matrices, recommender.RELOAD_STAGE_MATRICES_SQL)
