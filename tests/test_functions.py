@@ -2,12 +2,14 @@
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from flowstats.functions import (
     characters, decode_utf8, mask_tail, parse_decimal, parse_int, parse_log_time, split_keep_inner, strip_control,
 )
+from flowstats.session import ship_package
 
 # Splitting on a space the way java.lang.String.split does.
 SPLIT_CASES = [
@@ -77,3 +79,15 @@ def test_parse_log_time_is_strict_and_utc(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     want = int(dt.datetime(2018, 11, 13, 17, 44, 6, tzinfo=dt.timezone.utc).timestamp())
     assert got == [want, None, None, None, None, None]
+
+
+def test_python_workers_get_long_texts_in_small_batches(spark):
+    ship_package(spark)
+    texts = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("word "), 2000).alias("text"))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows]), pa.array([batch.nbytes])], ["rows", "bytes"])
+
+    rows, most = texts.mapInArrow(sizes, "rows long, bytes long").agg(F.sum("rows"), F.max("bytes")).first()
+    assert rows == 3000 and most < 5 << 20
